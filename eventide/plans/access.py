@@ -107,3 +107,76 @@ def user_ip_components(spark: SparkSession, base_dir: str) -> DataFrame:
     pairs = reqs.select(F.col("user_id").alias("node"), F.col("ip").alias("via")).distinct()
     return connected_components(spark, pairs).select(
         F.col("node").alias("user_id"), "component", "size")
+
+
+# --- reference SQL (DuckDB, tables registered as views under their names) --
+
+ACCESS_REQUESTS_SQL = r"""
+WITH f AS (
+  SELECT line_no, value, string_split(value, ' ') AS p FROM access_lines),
+t AS (
+  SELECT *, regexp_extract(p[4], '^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4}):([0-9]{1,2}):([0-9]{1,2}):([0-9]{1,2})$',
+                           ['d', 'm', 'y', 'hh', 'mi', 'ss']) AS c
+  FROM f WHERE len(p) >= 7)
+SELECT line_no, p[1] AS ip, p[3] AS user_id,
+       TRY_CAST(printf('%s-%s-%s %s:%s:%s', c.y, lpad(c.m, 2, '0'), lpad(c.d, 2, '0'), lpad(c.hh, 2, '0'),
+                       lpad(c.mi, 2, '0'), lpad(c.ss, 2, '0')) AS TIMESTAMP) AS event_time,
+       p[6] AS method, p[7] AS url
+FROM t
+WHERE c.y <> '' AND CAST(c.hh AS INT) < 24 AND CAST(c.mi AS INT) < 60 AND CAST(c.ss AS INT) < 60
+  AND TRY_CAST(printf('%s-%s-%s %s:%s:%s', c.y, lpad(c.m, 2, '0'), lpad(c.d, 2, '0'), lpad(c.hh, 2, '0'),
+                      lpad(c.mi, 2, '0'), lpad(c.ss, 2, '0')) AS TIMESTAMP) IS NOT NULL
+"""
+
+URL_TRAFFIC_SQL = f"""
+SELECT url, (epoch_us(event_time) // 5000000 + i) * 5000 AS window_end_ms, count(*) AS view_count
+FROM ({ACCESS_REQUESTS_SQL}) r, range(1, 121) t(i) GROUP BY ALL
+"""
+
+TOP_URLS_PER_WINDOW_SQL = f"""
+SELECT window_end_ms, url, view_count,
+       row_number() OVER (PARTITION BY window_end_ms ORDER BY view_count DESC, url) AS rank
+FROM ({URL_TRAFFIC_SQL}) c QUALIFY rank <= 3
+"""
+
+URL_PATH_TRAFFIC_SQL = f"""
+SELECT split_part(url, '?', 1) AS path, (epoch_us(event_time) // 5000000 + i) * 5000 AS window_end_ms,
+       count(*) AS view_count
+FROM ({ACCESS_REQUESTS_SQL}) r, range(1, 121) t(i) GROUP BY ALL
+"""
+
+URL_UNIQUE_CLIENTS_SQL = f"""
+SELECT url, make_timestamp(epoch_us(event_time) // 3600000000 * 3600000000) AS hour_start,
+       count(*) AS requests, count(DISTINCT ip) AS clients
+FROM ({ACCESS_REQUESTS_SQL}) r GROUP BY ALL
+"""
+
+TOP_CLIENTS_PER_HOUR_SQL = f"""
+SELECT hour_start, row_number() OVER (PARTITION BY hour_start ORDER BY requests DESC, ip) AS rank,
+       ip, requests
+FROM (SELECT make_timestamp(epoch_us(event_time) // 3600000000 * 3600000000) AS hour_start, ip,
+             count(*) AS requests
+      FROM ({ACCESS_REQUESTS_SQL}) r GROUP BY ALL)
+QUALIFY rank <= 10
+"""
+
+REQUEST_METHOD_COUNTS_SQL = f"""
+SELECT make_timestamp(epoch_us(event_time) // 300000000 * 300000000) AS window_start, method,
+       count(*) AS requests
+FROM ({ACCESS_REQUESTS_SQL}) r GROUP BY ALL
+"""
+
+URL_TRAFFIC_SPIKES_SQL = f"""
+WITH c AS (
+  SELECT url, epoch_us(event_time) // 300000000 AS b, count(*) AS requests
+  FROM ({ACCESS_REQUESTS_SQL}) r GROUP BY ALL),
+s AS (
+  SELECT c.url, c.b, c.requests,
+         coalesce(sum(p.requests), 0) AS s1, coalesce(sum(p.requests * p.requests), 0) AS s2
+  FROM c LEFT JOIN c p ON p.url = c.url AND p.b BETWEEN c.b - 12 AND c.b - 1
+  GROUP BY c.url, c.b, c.requests)
+SELECT url, make_timestamp(b * 300000000) AS window_start, requests, s1 / 12.0 AS baseline_mean,
+       sqrt(greatest((12 * s2 - s1 * s1) / 144.0, 0)) AS baseline_sd
+FROM s
+WHERE requests >= 10 AND requests > s1 / 12.0 + 3 * sqrt(greatest((12 * s2 - s1 * s1) / 144.0, 0))
+"""

@@ -215,3 +215,140 @@ def item_view_forecast(spark: SparkSession, base_dir: str, popular: int = 100,
                         F.col("lag1").cast("bigint").alias("last_hour_views"),
                         forecast.cast("double").alias("forecast_views"))
 
+
+
+# --- reference SQL (DuckDB, tables registered as views under their names) --
+
+PAGE_VIEWS_SQL = "SELECT * FROM behavior_log WHERE contains(behavior, 'pv')"
+
+ITEM_VIEW_COUNTS_SQL = """
+SELECT item_id, (epoch_us(event_time) // 300000000 + i) * 300000 AS window_end_ms,
+       count(*) AS view_count
+FROM behavior_log, range(1, 13) t(i)
+WHERE contains(behavior, 'pv')
+GROUP BY ALL
+"""
+
+HOT_ITEMS_SQL = f"""
+SELECT window_end_ms, item_id, view_count,
+       row_number() OVER (PARTITION BY window_end_ms ORDER BY view_count DESC, item_id) AS rank
+FROM ({ITEM_VIEW_COUNTS_SQL}) c
+QUALIFY rank <= 3
+"""
+
+HOT_ITEMS_REPORT_SQL = f"""
+SELECT window_end_ms,
+       repeat('=', 34) || '时间: ' || strftime(make_timestamp(window_end_ms * 1000), '%Y-%m-%d %H:%M:%S')
+       || '.0' || chr(10)
+       || string_agg('No' || rank || item_id || '  浏览量=' || view_count || chr(10), '' ORDER BY rank)
+       || repeat('=', 34) AS report
+FROM ({HOT_ITEMS_SQL}) h
+GROUP BY window_end_ms
+"""
+
+HOT_ITEMS_ENTRIES_SQL = f"""
+WITH h AS ({HOT_ITEMS_SQL})
+SELECT h.window_end_ms, h.item_id, h.rank, h.view_count FROM h
+WHERE NOT EXISTS (SELECT 1 FROM h p WHERE p.window_end_ms = h.window_end_ms - 300000
+                  AND p.item_id = h.item_id)
+"""
+
+CATEGORY_VIEW_COUNTS_SQL = """
+SELECT category_id, (epoch_us(event_time) // 300000000 + i) * 300000 AS window_end_ms,
+       count(*) AS view_count
+FROM behavior_log, range(1, 13) t(i)
+WHERE contains(behavior, 'pv')
+GROUP BY ALL
+"""
+
+HOT_CATEGORIES_SQL = f"""
+SELECT window_end_ms, category_id, view_count,
+       row_number() OVER (PARTITION BY window_end_ms ORDER BY view_count DESC, category_id) AS rank
+FROM ({CATEGORY_VIEW_COUNTS_SQL}) c WHERE category_id IS NOT NULL
+QUALIFY rank <= 3
+"""
+
+HOT_ITEMS_PER_CATEGORY_SQL = """
+WITH c AS (
+  SELECT category_id, item_id, (epoch_us(event_time) // 300000000 + i) * 300000 AS window_end_ms,
+         count(*) AS view_count
+  FROM behavior_log, range(1, 13) t(i)
+  WHERE contains(behavior, 'pv') AND category_id IS NOT NULL
+  GROUP BY ALL)
+SELECT category_id, window_end_ms, item_id, view_count,
+       row_number() OVER (PARTITION BY category_id, window_end_ms ORDER BY view_count DESC, item_id) AS rank
+FROM c QUALIFY rank <= 3
+"""
+
+TOP_ITEMS_OVERALL_SQL = """
+SELECT row_number() OVER (ORDER BY view_count DESC, item_id) AS rank, item_id, view_count
+FROM (SELECT item_id, count(*) AS view_count FROM behavior_log
+      WHERE contains(behavior, 'pv') GROUP BY item_id)
+QUALIFY rank <= 10
+"""
+
+HOURLY_ITEM_VIEWS_SQL = """
+SELECT item_id, make_timestamp(epoch_us(event_time) // 3600000000 * 3600000000) AS hour_start,
+       count(*) AS view_count
+FROM behavior_log WHERE contains(behavior, 'pv') GROUP BY ALL
+"""
+
+BEHAVIOR_MIX_HOURLY_SQL = """
+SELECT make_timestamp(epoch_us(event_time) // 3600000000 * 3600000000) AS hour_start, behavior,
+       count(*) AS events
+FROM behavior_log GROUP BY ALL
+"""
+
+ITEM_UNIQUE_VIEWERS_SQL = """
+SELECT item_id, CAST(make_timestamp(epoch_us(event_time) // 86400000000 * 86400000000) AS DATE) AS event_date,
+       count(DISTINCT user_id) AS viewers, count(*) AS views
+FROM behavior_log WHERE contains(behavior, 'pv') GROUP BY ALL
+"""
+
+UNIQUE_VISITORS_PER_WINDOW_SQL = """
+SELECT (epoch_us(event_time) // 300000000 + i) * 300000 AS window_end_ms,
+       count(DISTINCT user_id) AS visitors, count(*) AS page_views
+FROM behavior_log, range(1, 13) t(i)
+WHERE contains(behavior, 'pv') GROUP BY ALL
+"""
+
+BEHAVIOR_VALIDATION_SQL = """
+SELECT 'null_category' AS issue, count(*) FILTER (WHERE category_id IS NULL) AS rows FROM behavior_log
+UNION ALL
+SELECT 'null_behavior', count(*) FILTER (WHERE behavior IS NULL) FROM behavior_log
+UNION ALL
+SELECT 'off_form_behavior',
+       count(*) FILTER (WHERE behavior IS NOT NULL AND behavior NOT IN ('pv', 'cart', 'fav', 'buy'))
+FROM behavior_log
+UNION ALL
+SELECT 'repeated_row', (SELECT count(*) FROM behavior_log)
+       - (SELECT count(*) FROM (SELECT DISTINCT * FROM behavior_log))
+"""
+
+DISTINCT_BEHAVIOR_EVENTS_SQL = "SELECT DISTINCT * FROM behavior_log"
+
+USER_SESSIONS_SQL = """
+WITH o AS (
+  SELECT *, lag(event_time) OVER (PARTITION BY user_id ORDER BY event_time) AS prev FROM behavior_log),
+s AS (
+  SELECT *, sum(CASE WHEN prev IS NULL OR epoch_us(event_time) - epoch_us(prev) >= 1800000000
+                     THEN 1 ELSE 0 END)
+             OVER (PARTITION BY user_id ORDER BY event_time
+                   ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS sid
+  FROM o)
+SELECT user_id, min(event_time) AS session_start, max(event_time) AS session_end,
+       count(*) AS events, count(*) FILTER (WHERE contains(behavior, 'pv')) AS page_views,
+       count(DISTINCT item_id) AS items
+FROM s GROUP BY user_id, sid
+"""
+
+VIEW_TO_BUY_CONVERSIONS_SQL = """
+WITH v AS (SELECT user_id, item_id, event_time FROM behavior_log WHERE contains(behavior, 'pv')),
+b AS (SELECT DISTINCT user_id, item_id, event_time FROM behavior_log WHERE behavior = 'buy')
+SELECT user_id, item_id, count(*) AS views,
+       count(*) FILTER (WHERE EXISTS (
+         SELECT 1 FROM b WHERE b.user_id = v.user_id AND b.item_id = v.item_id
+           AND b.event_time >= v.event_time
+           AND b.event_time < v.event_time + INTERVAL 1 HOUR)) AS converted
+FROM v GROUP BY user_id, item_id
+"""

@@ -209,3 +209,77 @@ def publish_behavior_records(spark: SparkSession, base_dir: str, topic: str = DE
     if bootstrap_servers:
         write_topic(out, bootstrap_servers)
     return out
+
+
+# --- reference SQL (DuckDB, tables registered as views under their names) --
+
+def _behavior_parse_sql(source: str, ids: str, text: str) -> str:
+    """Typed behavior fields of ``text`` for each row of ``source``, plus ``ok``."""
+    integer = r"'[ \t\r]*[+-]?[0-9]+[ \t\r]*'"
+    blanks = r"' ' || chr(9) || chr(13)"
+    return f"""
+WITH f AS (SELECT {ids}, {text} AS value, string_split({text}, ',') AS p FROM {source}),
+t AS (
+  SELECT *,
+    CASE WHEN regexp_full_match(p[1], {integer}) THEN TRY_CAST(trim(p[1], {blanks}) AS BIGINT) END AS user_id,
+    CASE WHEN regexp_full_match(p[2], {integer}) THEN TRY_CAST(trim(p[2], {blanks}) AS BIGINT) END AS item_id,
+    CASE WHEN regexp_full_match(p[3], {integer}) THEN TRY_CAST(trim(p[3], {blanks}) AS INTEGER) END AS category_id,
+    p[4] AS behavior,
+    CASE WHEN regexp_full_match(p[5], {integer}) THEN TRY_CAST(trim(p[5], {blanks}) AS BIGINT) END AS sec
+  FROM f)
+SELECT *, to_timestamp(sec) AS event_time,
+       coalesce(len(p) >= 5 AND user_id IS NOT NULL AND item_id IS NOT NULL AND category_id IS NOT NULL
+                AND sec IS NOT NULL, false) AS ok
+FROM t
+"""
+
+
+PARSED_BEHAVIOR_LINES_SQL = _behavior_parse_sql("behavior_lines", "line_no", "value")
+
+BEHAVIOR_INGEST_SQL = f"""
+SELECT line_no, user_id, item_id, category_id, behavior, event_time
+FROM ({PARSED_BEHAVIOR_LINES_SQL}) x WHERE ok
+"""
+
+BEHAVIOR_BAD_LINES_SQL = f"SELECT line_no, value FROM ({PARSED_BEHAVIOR_LINES_SQL}) x WHERE NOT ok"
+
+BEHAVIOR_DAILY_TABLE_SQL = f"""
+SELECT CAST(make_timestamp(sec // 86400 * 86400000000) AS DATE) AS event_date, count(*) AS rows
+FROM ({PARSED_BEHAVIOR_LINES_SQL}) x WHERE ok GROUP BY ALL
+"""
+
+HOT_ITEMS_FROM_FILES_SQL = f"""
+SELECT window_end_ms, item_id, view_count,
+       row_number() OVER (PARTITION BY window_end_ms ORDER BY view_count DESC, item_id) AS rank
+FROM (SELECT item_id, (sec // 300 + i) * 300000 AS window_end_ms, count(*) AS view_count
+      FROM ({PARSED_BEHAVIOR_LINES_SQL}) x, range(1, 13) t(i)
+      WHERE ok AND contains(behavior, 'pv') GROUP BY ALL)
+QUALIFY rank <= 3
+"""
+
+TEXT_LINES_SCAN_SQL = r"SELECT regexp_replace(value, '\r$', '') AS value FROM behavior_lines"
+
+DECODED_RECORDS_SQL = _behavior_parse_sql(
+    "behavior_records", "partition, \"offset\"",
+    "CASE WHEN value IS NOT NULL AND TRY(decode(value)) IS NOT NULL THEN decode(value) END")
+
+BEHAVIOR_RECORDS_DECODE_SQL = f"""
+SELECT partition, "offset", user_id, item_id, category_id, behavior, event_time
+FROM ({DECODED_RECORDS_SQL}) x WHERE ok
+"""
+
+TOPIC_OFFSET_RANGES_SQL = """
+SELECT topic, partition, min("offset") AS min_offset, max("offset") AS max_offset, count(*) AS records,
+       max("offset") - min("offset") + 1 - count(*) AS missing
+FROM behavior_records GROUP BY topic, partition
+"""
+
+LATE_RECORDS_SQL = f"""
+SELECT partition, "offset", event_time, (prior - sec) AS behind_seconds
+FROM (SELECT *, max(sec) OVER (PARTITION BY partition ORDER BY "offset"
+                               RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prior
+      FROM ({DECODED_RECORDS_SQL}) x WHERE ok)
+WHERE sec < prior - 1
+"""
+
+PUBLISH_BEHAVIOR_RECORDS_SQL = "SELECT 'hotitems' AS topic, CAST(NULL AS BLOB) AS key, encode(value) AS value FROM behavior_lines"

@@ -115,3 +115,89 @@ def time_to_pay_quantiles_approx(spark: SparkSession, base_dir: str) -> DataFram
 def order_status_snapshot(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each order's latest event and event count, computed in one pass."""
     return sequences.latest_status(typed_order_events(spark, base_dir))
+
+
+# --- reference SQL (DuckDB, tables registered as views under their names) --
+
+TYPED_ORDER_EVENTS_SQL = """
+SELECT seq, order_id, event_type,
+       to_timestamp(TRY_CAST(trim(event_time, ' ') AS BIGINT)) AS event_time,
+       TRY_CAST(trim(event_time, ' ') AS BIGINT) * 1000000 AS t_us
+FROM order_events
+WHERE regexp_full_match(event_time, ' *[+-]?[0-9]+ *')
+  AND TRY_CAST(trim(event_time, ' ') AS BIGINT) IS NOT NULL
+"""
+
+ORDER_EVENTS_TYPED_SQL = f"SELECT seq, order_id, event_type, event_time FROM ({TYPED_ORDER_EVENTS_SQL})"
+
+_NEXT_EVENT_SQL = f"""
+SELECT *, lead(event_type) OVER w AS next_type, lead(t_us) OVER w AS next_us,
+       lead(seq) OVER w AS next_seq
+FROM ({TYPED_ORDER_EVENTS_SQL}) e
+WINDOW w AS (PARTITION BY order_id ORDER BY t_us, seq)
+"""
+
+_OUTCOMES_WITH_NEXT_SQL = f"""
+SELECT order_id, seq, t_us // 1000 AS start_ms, t_us // 1000 + 5000 AS deadline_ms,
+       CASE WHEN next_us IS NULL OR next_us // 1000 >= t_us // 1000 + 5000 THEN 'timeout'
+            WHEN next_type = 'pay' THEN 'matched' ELSE 'broken' END AS outcome,
+       next_seq, next_us // 1000 AS next_ms
+FROM ({_NEXT_EVENT_SQL}) n WHERE event_type = 'create'
+"""
+
+ORDER_OUTCOMES_SQL = f"""
+SELECT order_id, seq, start_ms, deadline_ms, outcome FROM ({_OUTCOMES_WITH_NEXT_SQL}) o
+"""
+
+ORDER_TIMEOUT_ALERTS_SQL = f"""
+SELECT order_id, seq, start_ms, deadline_ms FROM ({ORDER_OUTCOMES_SQL}) o WHERE outcome = 'timeout'
+"""
+
+PAID_ORDERS_SQL = f"""
+SELECT order_id, seq AS create_seq, next_seq AS pay_seq, start_ms, next_ms AS pay_ms,
+       next_ms - start_ms AS delay_ms
+FROM ({_OUTCOMES_WITH_NEXT_SQL}) o WHERE outcome = 'matched'
+"""
+
+UNPAID_ORDERS_SQL = f"""
+SELECT order_id, min(t_us) FILTER (WHERE event_type = 'create') // 1000 AS first_create_ms,
+       count(*) AS events
+FROM ({TYPED_ORDER_EVENTS_SQL}) e GROUP BY order_id
+HAVING count(*) FILTER (WHERE event_type = 'create') > 0
+   AND count(*) FILTER (WHERE event_type = 'pay') = 0
+"""
+
+ORPHAN_PAYMENTS_SQL = f"""
+WITH e AS ({TYPED_ORDER_EVENTS_SQL})
+SELECT p.order_id, p.seq, p.t_us // 1000 AS pay_ms FROM e p
+WHERE p.event_type = 'pay' AND NOT EXISTS (
+  SELECT 1 FROM e c WHERE c.order_id = p.order_id AND c.event_type = 'create'
+    AND (c.t_us < p.t_us OR (c.t_us = p.t_us AND c.seq < p.seq)))
+"""
+
+ORDER_OUTCOME_SUMMARY_SQL = f"""
+SELECT make_timestamp(start_ms // 3600000 * 3600000000) AS hour_start,
+       count(*) FILTER (WHERE outcome = 'matched') AS matched,
+       count(*) FILTER (WHERE outcome = 'broken') AS broken,
+       count(*) FILTER (WHERE outcome = 'timeout') AS timeout
+FROM ({ORDER_OUTCOMES_SQL}) o GROUP BY ALL
+"""
+
+DISTINCT_ORDER_EVENTS_SQL = """
+SELECT seq, order_id, event_type, event_time FROM order_events
+QUALIFY row_number() OVER (PARTITION BY order_id, event_type, event_time ORDER BY seq) = 1
+"""
+
+BUSY_ORDERS_SQL = """
+SELECT row_number() OVER (ORDER BY events DESC, order_id) AS rank, order_id, events, distinct_types
+FROM (SELECT order_id, count(*) AS events, count(DISTINCT event_type) AS distinct_types
+      FROM order_events GROUP BY order_id)
+QUALIFY rank <= 20
+"""
+
+ORDER_LATE_EVENTS_SQL = f"""
+SELECT seq, order_id, event_type, event_time, (prior_us - t_us) // 1000000 AS behind_seconds
+FROM (SELECT *, max(t_us) OVER (ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prior_us
+      FROM ({TYPED_ORDER_EVENTS_SQL}) e)
+WHERE t_us <= prior_us - 1000
+"""
