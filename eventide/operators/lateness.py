@@ -1,0 +1,60 @@
+"""Which rows a watermarked window aggregate drops, computed in batch.
+
+A stream that advances its watermark between micro-batches drops a (row,
+window) pair when the window has already closed: its end is at or before the
+watermark used for late rows in the row's micro-batch. That is the watermark
+of the micro-batch before: the highest event time of all micro-batches up to
+two before, minus the delay (windows are evicted one batch later than rows
+are judged, so a window closing in this batch still takes its rows). Given rows tagged
+with their micro-batch number, this module replays that rule with ordinary
+aggregates: per-batch maxima (one row per micro-batch), a running maximum
+over that small table, and a join back. The result lets an operator see,
+per window, how many rows a live stream lost to lateness.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from eventide.functions.columns import epoch_ms, is_page_view
+
+
+def watermark_per_batch(rows: DataFrame, batch_col: str, delay_ms: int) -> DataFrame:
+    """``(batch, watermark_ms, late_mark_ms)`` for each micro-batch.
+
+    ``watermark_ms`` closes windows during the batch; rows are judged late
+    against ``late_mark_ms``, the watermark of the batch before, so a window
+    that closes in this batch still takes this batch's rows.
+    """
+    per_batch = rows.groupBy(batch_col).agg(F.max(epoch_ms(F.col("event_time"))).alias("max_ms"))
+    order = Window.orderBy(batch_col)
+    seen = F.max("max_ms").over(order.rowsBetween(Window.unboundedPreceding, -1))
+    marks = per_batch.select(batch_col, F.coalesce(seen - F.lit(delay_ms), F.lit(0)).alias("watermark_ms"))
+    return marks.select(batch_col, "watermark_ms",
+                        F.coalesce(F.lag("watermark_ms").over(order), F.lit(0)).alias("late_mark_ms"))
+
+
+def dropped_per_window(rows: DataFrame, batch_col: str, delay_ms: int = 1,
+                       size: str = "60 minutes", slide: str = "5 minutes") -> DataFrame:
+    """Per window: rows and page views whose (row, window) pair a stream drops.
+
+    Columns: window_end_ms, dropped_rows, dropped_views and dropped_groups.
+    The engine drops after its map-side combine, so what it reports as
+    dropped by the watermark is the number of (micro-batch, window, key)
+    groups - ``dropped_groups`` - with the key being the item for page views
+    and one shared key for all other rows.
+    """
+    marks = watermark_per_batch(rows, batch_col, delay_ms)
+    tagged = rows.join(F.broadcast(marks), batch_col)
+    pv = is_page_view(F.col("behavior"))
+    expanded = tagged.select(F.window("event_time", size, slide).alias("window"), "late_mark_ms",
+                             batch_col, pv.alias("pv"), F.when(pv, F.col("item_id")).alias("key"))
+    end_ms = epoch_ms(F.col("window.end"))
+    late = expanded.where(end_ms <= F.col("late_mark_ms"))
+    per_group = (late.groupBy(end_ms.alias("window_end_ms"), batch_col, "key")
+                 .agg(F.count(F.lit(1)).alias("n"), F.count_if("pv").alias("views")))
+    return (per_group.groupBy("window_end_ms")
+            .agg(F.sum("n").cast("bigint").alias("dropped_rows"),
+                 F.sum("views").cast("bigint").alias("dropped_views"),
+                 F.count(F.lit(1)).alias("dropped_groups")))

@@ -92,12 +92,8 @@ def behavior_daily_table(spark: SparkSession, base_dir: str, table_dir: str | No
         "event_date", utc_date(F.col("event_time")))
     (spark.read.parquet(staged).where(F.col("status") == QUARANTINE).select("line_no", "value")
      .write.mode("overwrite").parquet(f"{table_dir}/_quarantine"))
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        typed.write.mode("overwrite").partitionBy("event_date").parquet(f"{table_dir}/data")
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    (typed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("event_date").parquet(f"{table_dir}/data"))
     dates = typed.select("event_date").distinct()
     table = spark.read.parquet(f"{table_dir}/data")
     return (table.join(dates, "event_date", "left_semi")

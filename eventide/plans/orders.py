@@ -195,6 +195,12 @@ FROM (SELECT order_id, count(*) AS events, count(DISTINCT event_type) AS distinc
 QUALIFY rank <= 20
 """
 
+ORDER_STATUS_TABLE_SQL = f"""
+SELECT order_id, arg_max(event_type, (t_us, seq)) AS status, max(event_time) AS status_time,
+       arg_max(seq, (t_us, seq)) AS last_seq, count(*) AS events
+FROM ({TYPED_ORDER_EVENTS_SQL}) e GROUP BY order_id
+"""
+
 ORDER_LATE_EVENTS_SQL = f"""
 SELECT seq, order_id, event_type, event_time, (prior_us - t_us) // 1000000 AS behind_seconds
 FROM (SELECT *, max(t_us) OVER (ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prior_us
