@@ -14,6 +14,7 @@ from eventide.functions.columns import floor_div
 from eventide.operators import sequences
 from eventide.operators.ingest import bad_order_events, good_order_events, type_order_events
 from eventide.operators.ordered import prior_max
+from eventide.operators.payment_model import create_features, fit_and_score
 from eventide.operators.quality import busiest_keys, first_by
 from eventide.operators.sketches import quantiles
 from eventide.session import new_run_dir
@@ -207,3 +208,8 @@ FROM (SELECT *, max(t_us) OVER (ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AN
       FROM ({TYPED_ORDER_EVENTS_SQL}) e)
 WHERE t_us <= prior_us - 1000
 """
+
+
+def order_payment_model(spark: SparkSession, base_dir: str, limit_seconds: int = LIMIT_SECONDS) -> DataFrame:
+    """Held-out creates scored with the learned chance of being paid in time."""
+    return fit_and_score(create_features(typed_order_events(spark, base_dir), limit_seconds))
