@@ -1,32 +1,84 @@
 """Event-time window counts.
 
 Sliding windows are epoch-aligned ``[start, end)`` intervals; each row lands in
-``size / slide`` of them. Counting uses ``window()`` followed by a grouped
-``count``: Spark expands rows into their windows inside the scan's code-
-generated stage and combines them map-side before the shuffle, so a hot key
-(one item holding a tenth of all rows) is reduced to one row per task and
-window before it crosses the network.
+``size / slide`` of them (12 for an hour sliding by 5 minutes, 120 for 10
+minutes sliding by 5 seconds). Expanding every row into all its windows
+costs that factor in work and shuffle before anything is combined.
+
+When the size is a whole number of slides, counts are built from panes
+instead (Li et al., "No pane, no gain", SIGMOD Record 2005):
+
+1. rows are counted per key and pane (one slide long), combined map-side,
+   so a hot key shrinks to one row per pane before the shuffle;
+2. each pane turns into two change points of the running window count: it
+   enters the window that ends right after it and leaves ``size / slide``
+   windows later;
+3. a running sum over each key's change points (ordered by window end)
+   gives the count of every window between two change points, and only
+   windows with a non-zero count are generated.
+
+Work is proportional to panes plus output rows, not rows times the fan-out.
+A key's ordered group holds two rows per non-empty pane, so it is bounded
+by the time span covered, however many rows the key has.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from eventide.functions.columns import epoch_ms, floor_to, hour_start
+from eventide.functions.columns import epoch_ms, floor_div, floor_to, hour_start
+
+_UNITS = {"second": 1, "seconds": 1, "minute": 60, "minutes": 60, "hour": 3600, "hours": 3600}
+
+
+def duration_seconds(text: str) -> int | None:
+    """Whole seconds of a duration such as ``"10 minutes"``; None if not simple."""
+    parts = text.strip().split()
+    if len(parts) != 2 or not parts[0].isdigit() or parts[1].lower() not in _UNITS:
+        return None
+    return int(parts[0]) * _UNITS[parts[1].lower()]
 
 
 def sliding_counts(df: DataFrame, keys: Sequence[str], time_col: str = "event_time",
                    size: str = "60 minutes", slide: str = "5 minutes",
                    count_name: str = "view_count") -> DataFrame:
     """Rows per key and sliding window, with the window end in epoch ms."""
+    size_s, slide_s = duration_seconds(size), duration_seconds(slide)
+    if not size_s or not slide_s or size_s % slide_s:
+        return expanded_counts(df, keys, time_col, size, slide, count_name)
+    return pane_counts(df, list(keys), time_col, slide_s, size_s // slide_s, count_name)
+
+
+def expanded_counts(df: DataFrame, keys: Sequence[str], time_col: str, size: str, slide: str,
+                    count_name: str) -> DataFrame:
+    """Sliding counts by expanding each row into its windows with ``window()``."""
     counts = (df.groupBy(F.window(time_col, size, slide).alias("window"), *keys)
               .agg(F.count(F.lit(1)).alias(count_name)))
     return counts.select(*keys, epoch_ms(F.col("window.end")).alias("window_end_ms"), count_name)
 
 
+def pane_counts(df: DataFrame, keys: list[str], time_col: str, slide_seconds: int,
+                panes_per_window: int, count_name: str) -> DataFrame:
+    """Sliding counts from per-pane counts and running sums of change points."""
+    pane = floor_div(F.unix_micros(F.col(time_col)), slide_seconds * 1_000_000).alias("pane")
+    per_pane = df.groupBy(*keys, pane).agg(F.count(F.lit(1)).alias("n"))
+    enter = per_pane.select(*keys, (F.col("pane") + 1).alias("idx"), F.col("n").alias("delta"))
+    leave = per_pane.select(*keys, (F.col("pane") + 1 + panes_per_window).alias("idx"),
+                            (-F.col("n")).alias("delta"))
+    by_key = Window.partitionBy(*keys).orderBy("idx")
+    running = by_key.rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    segments = (enter.unionByName(leave)
+                .select(*keys, "idx", F.sum("delta").over(running).alias("n"),
+                        F.lead("idx").over(by_key).alias("next_idx")))
+    live = segments.where((F.col("n") > 0) & (F.col("next_idx") > F.col("idx")))
+    ends = live.select(*keys, "n", F.explode(F.sequence(F.col("idx"), F.col("next_idx") - 1)).alias("e"))
+    return ends.select(*keys, (F.col("e") * F.lit(slide_seconds * 1000)).alias("window_end_ms"),
+                       F.col("n").cast("bigint").alias(count_name))
+
+
 def tumbling_counts(df: DataFrame, keys: Sequence[str], seconds: int,
                     time_col: str = "event_time", start_name: str = "window_start",
                     count_name: str = "requests") -> DataFrame:
