@@ -18,7 +18,8 @@ CHECKPOINT_KEY = "spark.checkpoint.dir"
 
 
 def build_session(app_name: str = "eventide", master: str | None = None,
-                  shuffle_partitions: int | None = None) -> SparkSession:
+                  shuffle_partitions: int | None = None,
+                  driver_memory: str | None = None) -> SparkSession:
     """Create (or reuse) a session with the settings these jobs assume.
 
     Times are handled as instants, so the session zone only changes how they
@@ -40,6 +41,10 @@ def build_session(app_name: str = "eventide", master: str | None = None,
     )
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+    if driver_memory:
+        # Only effective before the JVM starts; in local mode the driver heap
+        # is also every executor thread's heap.
+        builder = builder.config("spark.driver.memory", driver_memory)
     return builder.getOrCreate()
 
 

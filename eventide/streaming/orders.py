@@ -49,10 +49,9 @@ def order_matcher(limit_ms: int, first: str = "create", then: str = "pay"):
             pending_seq, pending_ms, events = None, None, []
         watermark = state.getCurrentWatermarkMs()
         for pdf in batches:
-            fresh = pdf[pdf["t_ms"] > watermark]
-            events.extend(zip(fresh["t_ms"].astype("int64").tolist(),
-                              fresh["seq"].astype("int64").tolist(),
-                              fresh["event_type"].tolist()))
+            times = pdf["t_ms"].to_numpy()
+            arrived = zip(times.tolist(), pdf["seq"].to_numpy().tolist(), pdf["event_type"].tolist())
+            events.extend(e for e in arrived if e[0] > watermark)
         events.sort(key=lambda e: (e[0], e[1]))
         out = []
         keep = []
@@ -82,7 +81,9 @@ def order_matcher(limit_ms: int, first: str = "create", then: str = "pay"):
                 wake.append(pending_ms + limit_ms)
             state.setTimeoutTimestamp(max(min(wake) - 1, watermark))
         if out:
-            yield pd.DataFrame(out, columns=["order_id", "seq", "start_ms", "deadline_ms", "outcome"])
+            columns = list(zip(*out))
+            yield pd.DataFrame({"order_id": columns[0], "seq": columns[1], "start_ms": columns[2],
+                                "deadline_ms": columns[3], "outcome": columns[4]})
 
     return match
 

@@ -16,7 +16,8 @@ from eventide.session import build_session
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session(app_name="eventide-tests", master="local[4]", shuffle_partitions=4)
+    session = build_session(app_name="eventide-tests", master="local[4]", shuffle_partitions=4,
+                            driver_memory="4g")
     session.sparkContext.setLogLevel("ERROR")
     if not session.conf.get("spark.checkpoint.dir", None):
         folder = tempfile.mkdtemp(prefix="eventide-tests-")
