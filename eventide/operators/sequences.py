@@ -7,38 +7,36 @@ A ``create`` is resolved by the very next event of the same order, in
 * ``timeout`` - there is no next event, or it comes at or after the deadline;
 * ``broken``  - anything else (another create, a cancel, ``PAY``...).
 
-This is a ``lead`` over a window per order. Orders are small groups; the
-busiest ones carry hundreds of events, far below a task's capacity.
+The next event is found per order and time bucket, with the first event of
+the following bucket carried over from a small per-(order, bucket) table
+(``eventide.operators.ordered``), so a retry loop that piles events onto one
+order is sorted in many small groups rather than one.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventide.functions.columns import epoch_ms, hour_start
+from eventide.operators.ordered import first_later, next_in_sequence
 
 CREATE = "create"
 PAY = "pay"
 
 
-def _by_order() -> Window:
-    return Window.partitionBy("order_id").orderBy("event_time", "seq")
-
-
 def order_outcomes(events: DataFrame, limit_seconds: int = 5) -> DataFrame:
     """One row per create with its outcome, deadline and the next event.
 
     Columns: order_id, seq, start_ms, deadline_ms, outcome, next_seq, next_ms.
-    Types compare exactly; no event is filtered out before ``lead``, since
-    any event can break a sequence.
+    Types compare exactly; no event is filtered out before the next event is
+    found, since any event can break a sequence.
     """
-    w = _by_order()
-    nxt = events.select(
+    with_next = next_in_sequence(events, "order_id", "event_time", "seq", ["event_type"])
+    nxt = with_next.select(
         "order_id", "seq", "event_type", "event_time",
-        F.lead("event_type").over(w).alias("next_type"),
-        F.lead("event_time").over(w).alias("next_time"),
-        F.lead("seq").over(w).alias("next_seq"))
+        F.col("next.event_type").alias("next_type"), F.col("next.event_time").alias("next_time"),
+        F.col("next.seq").alias("next_seq"))
     start_ms = epoch_ms(F.col("event_time"))
     deadline_ms = start_ms + F.lit(limit_seconds * 1000)
     next_ms = epoch_ms(F.col("next_time"))
@@ -100,9 +98,8 @@ def orphan_payments(events: DataFrame) -> DataFrame:
 
 def waits_to_pay(events: DataFrame) -> DataFrame:
     """Seconds from each create to the first later pay of its order, if any."""
-    later = _by_order().rowsBetween(1, Window.unboundedFollowing)
-    next_pay = F.min(F.when(F.col("event_type") == F.lit(PAY), F.col("event_time"))).over(later)
-    with_pay = events.withColumn("next_pay", next_pay)
+    with_pay = first_later(events, "order_id", "event_time", "seq",
+                           F.col("event_type") == F.lit(PAY), "next_pay")
     return (with_pay.where((F.col("event_type") == F.lit(CREATE)) & F.col("next_pay").isNotNull())
             .select((F.unix_micros(F.col("next_pay")) - F.unix_micros(F.col("event_time")))
                     .alias("wait_us"))
