@@ -65,12 +65,13 @@ def pane_counts(df: DataFrame, keys: list[str], time_col: str, slide_seconds: in
     """Sliding counts from per-pane counts and running sums of change points."""
     pane = floor_div(F.unix_micros(F.col(time_col)), slide_seconds * 1_000_000).alias("pane")
     per_pane = df.groupBy(*keys, pane).agg(F.count(F.lit(1)).alias("n"))
-    enter = per_pane.select(*keys, (F.col("pane") + 1).alias("idx"), F.col("n").alias("delta"))
-    leave = per_pane.select(*keys, (F.col("pane") + 1 + panes_per_window).alias("idx"),
-                            (-F.col("n")).alias("delta"))
+    change = F.explode(F.array(
+        F.struct((F.col("pane") + 1).alias("idx"), F.col("n").alias("delta")),
+        F.struct((F.col("pane") + 1 + panes_per_window).alias("idx"), (-F.col("n")).alias("delta"))))
+    points = per_pane.select(*keys, change.alias("c")).select(*keys, "c.idx", "c.delta")
     by_key = Window.partitionBy(*keys).orderBy("idx")
     running = by_key.rangeBetween(Window.unboundedPreceding, Window.currentRow)
-    segments = (enter.unionByName(leave)
+    segments = (points
                 .select(*keys, "idx", F.sum("delta").over(running).alias("n"),
                         F.lead("idx").over(by_key).alias("next_idx")))
     live = segments.where((F.col("n") > 0) & (F.col("next_idx") > F.col("idx")))
