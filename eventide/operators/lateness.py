@@ -1,15 +1,23 @@
 """Which rows a watermarked window aggregate drops, computed in batch.
 
-A stream that advances its watermark between micro-batches drops a (row,
-window) pair when the window has already closed: its end is at or before the
-watermark used for late rows in the row's micro-batch. That is the watermark
-of the micro-batch before: the highest event time of all micro-batches up to
-two before, minus the delay (windows are evicted one batch later than rows
-are judged, so a window closing in this batch still takes its rows). Given rows tagged
-with their micro-batch number, this module replays that rule with ordinary
-aggregates: per-batch maxima (one row per micro-batch), a running maximum
-over that small table, and a join back. The result lets an operator see,
-per window, how many rows a live stream lost to lateness.
+A stream drops a (row, window) pair when the window has already closed: its
+end is at or before the watermark that judges late rows in the row's
+micro-batch. Which watermark that is depends on how data arrives:
+
+* ``caught_up=True`` - each micro-batch's data arrives after the stream has
+  processed everything before it. The engine then runs one more batch
+  without data that only moves the watermark, so rows are judged against the
+  highest event time of all earlier micro-batches, minus the delay.
+* ``caught_up=False`` - micro-batches follow back to back. Rows are judged
+  against the watermark of the batch before, which is one batch behind: the
+  highest event time of all micro-batches up to two before, minus the delay
+  (windows are evicted one batch later than rows are judged, so a window
+  closing in this batch still takes its rows).
+
+Given rows tagged with their micro-batch number, this module replays the rule
+with ordinary aggregates: per-batch maxima (one row per micro-batch), a
+running maximum over that small table, and a join back. The result lets an
+operator see, per window, how many rows a live stream lost to lateness.
 """
 
 from __future__ import annotations
@@ -20,23 +28,27 @@ from pyspark.sql import functions as F
 from eventide.functions.columns import epoch_ms, is_page_view
 
 
-def watermark_per_batch(rows: DataFrame, batch_col: str, delay_ms: int) -> DataFrame:
+def watermark_per_batch(rows: DataFrame, batch_col: str, delay_ms: int,
+                        caught_up: bool = True) -> DataFrame:
     """``(batch, watermark_ms, late_mark_ms)`` for each micro-batch.
 
-    ``watermark_ms`` closes windows during the batch; rows are judged late
-    against ``late_mark_ms``, the watermark of the batch before, so a window
-    that closes in this batch still takes this batch's rows.
+    ``watermark_ms`` is the highest event time of all earlier micro-batches
+    minus the delay; rows are judged late against ``late_mark_ms``, which is
+    that watermark when the stream had caught up before the batch, and the
+    previous batch's otherwise.
     """
     per_batch = rows.groupBy(batch_col).agg(F.max(epoch_ms(F.col("event_time"))).alias("max_ms"))
     order = Window.orderBy(batch_col)
     seen = F.max("max_ms").over(order.rowsBetween(Window.unboundedPreceding, -1))
     marks = per_batch.select(batch_col, F.coalesce(seen - F.lit(delay_ms), F.lit(0)).alias("watermark_ms"))
-    return marks.select(batch_col, "watermark_ms",
-                        F.coalesce(F.lag("watermark_ms").over(order), F.lit(0)).alias("late_mark_ms"))
+    late_mark = (F.col("watermark_ms") if caught_up
+                 else F.coalesce(F.lag("watermark_ms").over(order), F.lit(0)))
+    return marks.select(batch_col, "watermark_ms", late_mark.alias("late_mark_ms"))
 
 
 def dropped_per_window(rows: DataFrame, batch_col: str, delay_ms: int = 1,
-                       size: str = "60 minutes", slide: str = "5 minutes") -> DataFrame:
+                       size: str = "60 minutes", slide: str = "5 minutes",
+                       caught_up: bool = True) -> DataFrame:
     """Per window: rows and page views whose (row, window) pair a stream drops.
 
     Columns: window_end_ms, dropped_rows, dropped_views and dropped_groups.
@@ -45,8 +57,10 @@ def dropped_per_window(rows: DataFrame, batch_col: str, delay_ms: int = 1,
     groups - ``dropped_groups`` - with the key being the item for page views
     and one shared key for all other rows.
     """
-    marks = watermark_per_batch(rows, batch_col, delay_ms)
+    marks = watermark_per_batch(rows, batch_col, delay_ms, caught_up)
     tagged = rows.join(F.broadcast(marks), batch_col)
+    # a window containing a row ends after it, so only rows older than the mark can lose one
+    tagged = tagged.where(epoch_ms(F.col("event_time")) < F.col("late_mark_ms"))
     pv = is_page_view(F.col("behavior"))
     expanded = tagged.select(F.window("event_time", size, slide).alias("window"), "late_mark_ms",
                              batch_col, pv.alias("pv"), F.when(pv, F.col("item_id")).alias("key"))

@@ -109,7 +109,7 @@ def user_ip_components(spark: SparkSession, base_dir: str) -> DataFrame:
         F.col("node").alias("user_id"), "component", "size")
 
 
-# --- reference SQL (DuckDB, tables registered as views under their names) --
+# --- result SQL (DuckDB, tables registered as views under their names) -----
 
 ACCESS_REQUESTS_SQL = r"""
 WITH f AS (

@@ -217,7 +217,7 @@ def item_view_forecast(spark: SparkSession, base_dir: str, popular: int = 100,
 
 
 
-# --- reference SQL (DuckDB, tables registered as views under their names) --
+# --- result SQL (DuckDB, tables registered as views under their names) -----
 
 PAGE_VIEWS_SQL = "SELECT * FROM behavior_log WHERE contains(behavior, 'pv')"
 

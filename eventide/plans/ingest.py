@@ -207,7 +207,7 @@ def publish_behavior_records(spark: SparkSession, base_dir: str, topic: str = DE
     return out
 
 
-# --- reference SQL (DuckDB, tables registered as views under their names) --
+# --- result SQL (DuckDB, tables registered as views under their names) -----
 
 def _behavior_parse_sql(source: str, ids: str, text: str) -> str:
     """Typed behavior fields of ``text`` for each row of ``source``, plus ``ok``."""

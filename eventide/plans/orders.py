@@ -118,7 +118,7 @@ def order_status_snapshot(spark: SparkSession, base_dir: str) -> DataFrame:
     return sequences.latest_status(typed_order_events(spark, base_dir))
 
 
-# --- reference SQL (DuckDB, tables registered as views under their names) --
+# --- result SQL (DuckDB, tables registered as views under their names) -----
 
 TYPED_ORDER_EVENTS_SQL = """
 SELECT seq, order_id, event_type,

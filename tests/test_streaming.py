@@ -68,7 +68,10 @@ def test_top_items_emitted_once_per_closed_window(spark, tmp_path):
     dropped = sum(op.get("numRowsDroppedByWatermark", 0)
                   for p in query.recentProgress for op in p.get("stateOperators", []))
     query.stop()
-    end = lambda s: (T + s) * 1000
+
+    def end(seconds):
+        return (T + seconds) * 1000
+
     assert new_per_step[0] == [] and new_per_step[1] == []
     assert new_per_step[2] == [(end(300), 1, 2, 1), (end(300), 2, 1, 2)]
     assert new_per_step[3] == []
@@ -141,3 +144,21 @@ def test_stream_matcher_equals_batch_outcomes(spark, tmp_path):
     expected = sorted(tuple(r) for r in order_outcomes(events, 5).where(F.col("outcome") != "broken")
                       .select("order_id", "seq", "start_ms", "deadline_ms", "outcome").collect())
     assert got == expected
+
+
+def test_console_sink_takes_every_closed_window(spark, tmp_path):
+    from eventide.streaming.sinks import start_console
+
+    script = Script(spark, str(tmp_path))
+    query = start_console(windows.hot_items(script.stream(), 3, size="10 minutes", slide="5 minutes"),
+                          rows=50)
+    try:
+        for step in SCRIPT:
+            script.push(step)
+            query.processAllAvailable()
+        progress = query.recentProgress
+    finally:
+        query.stop()
+    assert "console" in progress[-1]["sink"]["description"].lower()
+    assert sum(p["numInputRows"] for p in progress) == sum(len(step) for step in SCRIPT)
+    assert query.exception() is None
