@@ -14,22 +14,19 @@ from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventide.functions.columns import epoch_ms, floor_div
+from eventide.operators.ordered import before_in_sequence
 from eventide.operators.sequences import CREATE, order_outcomes
 
 
 def create_features(events: DataFrame, limit_seconds: int = 5) -> DataFrame:
     """One row per create: ids, start_ms, label ``paid`` and model features."""
-    by_order = Window.partitionBy("order_id").orderBy("event_time", "seq")
-    before = by_order.rowsBetween(Window.unboundedPreceding, -1)
-    history = events.select(
-        "order_id", "seq", "event_type", "event_time",
-        F.count(F.lit(1)).over(before).alias("prior_events"),
-        F.count_if(F.col("event_type") == F.lit(CREATE)).over(before).alias("prior_creates"),
-        F.lag("event_time").over(by_order).alias("prev_time"))
+    history = before_in_sequence(
+        events.select("order_id", "seq", "event_type", "event_time"), "order_id", "event_time", "seq",
+        {"prior_events": F.lit(True), "prior_creates": F.col("event_type") == F.lit(CREATE)})
     creates = history.where(F.col("event_type") == F.lit(CREATE))
     outcomes = order_outcomes(events, limit_seconds).select("seq", "outcome")
     seconds = F.unix_seconds(F.col("event_time"))
