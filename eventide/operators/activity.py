@@ -1,22 +1,30 @@
 """Per-user activity: sessions and view-to-buy conversions.
 
 Both need each user's events in time order. Sorting one user's raw rows in a
-single task fails when a bot owns a large share of the feed, so the rows are
-first combined map-side into one row per (user, second) — or (user, item,
-second) — with their counts. Behavior times are whole seconds, so a user's
-ordered group is bounded by the number of distinct seconds in the feed's time
-span rather than by its row count, however active the user is.
+single task fails when a bot owns a large share of the feed, so:
+
+* rows are first combined map-side into one row per (user, second) - or
+  (user, item, second) - with their counts;
+* the ordered scans then run per user *and* time bucket (a day for
+  sessions, an hour for conversions), with a small per-(user, bucket) table
+  carrying the previous time, the running session start or the next buy
+  across bucket edges.
+
+A sort therefore never holds more than one bucket of one user's seconds,
+however active the user is and however long the feed.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventide.functions.columns import is_page_view
+from eventide.operators.ordered import before_in_sequence, first_later, prior_max
 
 
-def user_sessions(behavior: DataFrame, gap_seconds: int = 1800) -> DataFrame:
+def user_sessions(behavior: DataFrame, gap_seconds: int = 1800,
+                  bucket_seconds: int = 86_400) -> DataFrame:
     """Sessions per user, split where the gap from the previous event is >= gap.
 
     Returns user_id, session_start, session_end, events, page_views, items.
@@ -24,21 +32,27 @@ def user_sessions(behavior: DataFrame, gap_seconds: int = 1800) -> DataFrame:
     pv = is_page_view(F.col("behavior"))
     per_second = (behavior.groupBy("user_id", "event_time")
                   .agg(F.count(F.lit(1)).alias("events"), F.count_if(pv).alias("page_views")))
-    by_user = Window.partitionBy("user_id").orderBy("event_time")
-    prev = F.lag("event_time").over(by_user)
-    gap = F.unix_micros(F.col("event_time")) - F.unix_micros(prev)
-    starts = F.when(prev.isNull() | (gap >= F.lit(gap_seconds * 1_000_000)), F.col("event_time"))
-    running = by_user.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    marked = per_second.withColumn(
-        "session_start", F.max(starts).over(running))
-    sessions = (marked.groupBy("user_id", "session_start")
+    with_prev = before_in_sequence(per_second, "user_id", "event_time", "event_time", {},
+                                   previous="prev_time", bucket_seconds=bucket_seconds)
+    t = F.unix_micros(F.col("event_time"))
+    gap = t - F.unix_micros(F.col("prev_time"))
+    opens = F.when(F.col("prev_time").isNull() | (gap >= F.lit(gap_seconds * 1_000_000)), t)
+    marked = with_prev.select("user_id", "event_time", "events", "page_views",
+                              t.alias("t"), opens.alias("opens"))
+    # A row's session starts at the latest opening at or before it.
+    carried = prior_max(marked, ["user_id"], "t", "opens", "opened_before",
+                        chunk_size=bucket_seconds * 1_000_000)
+    session_of = carried.select(
+        "user_id", "event_time", "events", "page_views",
+        F.timestamp_micros(F.coalesce(F.col("opens"), F.col("opened_before"))).alias("session_start"))
+    sessions = (session_of.groupBy("user_id", "session_start")
                 .agg(F.max("event_time").alias("session_end"),
                      F.sum("events").alias("events"),
                      F.sum("page_views").alias("page_views")))
     # Distinct items per session: tag each (user, second, item) with its session.
     user_items = behavior.select("user_id", "event_time", "item_id").distinct()
-    session_of = marked.select("user_id", "event_time", "session_start")
-    items = (user_items.join(session_of, ["user_id", "event_time"])
+    items = (user_items.join(session_of.select("user_id", "event_time", "session_start"),
+                             ["user_id", "event_time"])
              .groupBy("user_id", "session_start")
              .agg(F.count_distinct("item_id").alias("items")))
     return (sessions.join(items, ["user_id", "session_start"], "left")
@@ -47,7 +61,8 @@ def user_sessions(behavior: DataFrame, gap_seconds: int = 1800) -> DataFrame:
                     F.coalesce(F.col("items"), F.lit(0)).cast("bigint").alias("items")))
 
 
-def view_to_buy_conversions(behavior: DataFrame, within_seconds: int = 3600) -> DataFrame:
+def view_to_buy_conversions(behavior: DataFrame, within_seconds: int = 3600,
+                            bucket_seconds: int = 3600) -> DataFrame:
     """Per (user, item): page views, and those followed by a buy within the limit.
 
     A page view at t converts when a ``buy`` of the same user and item lies in
@@ -55,16 +70,14 @@ def view_to_buy_conversions(behavior: DataFrame, within_seconds: int = 3600) ->
     """
     pv = is_page_view(F.col("behavior"))
     buy = F.coalesce(F.col("behavior") == F.lit("buy"), F.lit(False))
-    micros = F.unix_micros(F.col("event_time")).alias("t")
     per_second = (behavior.where(pv | buy)
-                  .groupBy("user_id", "item_id", micros)
+                  .groupBy("user_id", "item_id", "event_time")
                   .agg(F.count_if(pv).alias("views"), F.max(buy).alias("has_buy")))
-    ahead = (Window.partitionBy("user_id", "item_id").orderBy("t")
-             .rangeBetween(Window.currentRow, Window.unboundedFollowing))
-    next_buy = F.min(F.when(F.col("has_buy"), F.col("t"))).over(ahead)
-    flagged = per_second.withColumn("next_buy", next_buy).where(F.col("views") > 0)
-    converted = F.when(F.col("next_buy") < F.col("t") + F.lit(within_seconds * 1_000_000),
-                       F.col("views")).otherwise(F.lit(0))
-    return (flagged.groupBy("user_id", "item_id")
+    later = first_later(per_second, ["user_id", "item_id"], "event_time", "event_time",
+                        F.col("has_buy"), "later_buy", bucket_seconds)
+    next_buy = F.when(F.col("has_buy"), F.col("event_time")).otherwise(F.col("later_buy"))
+    deadline = F.timestamp_micros(F.unix_micros(F.col("event_time")) + F.lit(within_seconds * 1_000_000))
+    converted = F.when(next_buy < deadline, F.col("views")).otherwise(F.lit(0))
+    return (later.where(F.col("views") > 0).groupBy("user_id", "item_id")
             .agg(F.sum("views").cast("bigint").alias("views"),
                  F.sum(converted).cast("bigint").alias("converted")))
