@@ -1,8 +1,15 @@
 """Streaming create-then-pay matching per order, with event-time timeouts.
 
-The stream is grouped by ``order_id`` and handled by
-``applyInPandasWithState``. Per order, the state keeps the events the
-watermark has not reached yet and at most one pending ``create``:
+The stream is grouped by a hash bucket of ``order_id`` and handled by
+``applyInPandasWithState``. The engine's cost per group and call is far
+above the work of matching a few events, so each group is a bucket of
+orders, not one order. A bucket's state keeps, per order, the events the
+watermark has not reached yet and at most one pending ``create``; an order
+whose create is resolved and that has nothing buffered leaves the state. A
+bucket's state therefore holds only orders active within about the time limit
+plus the watermark delay, not the order history.
+
+Per order:
 
 1. New events at or behind the watermark are dropped (they are late).
 2. Events at or before the watermark are consumed in (time, seq) order: no
@@ -13,9 +20,10 @@ watermark has not reached yet and at most one pending ``create``:
    becomes the new pending one.
 4. A pending create whose deadline the watermark has reached times out even
    if its order stays silent.
-5. One event-time timer per order wakes it when the watermark reaches the
-   earlier of its next buffered event and its deadline. An order with nothing
-   buffered or pending has its state removed.
+
+One event-time timer per bucket wakes it when the watermark reaches the
+earliest next buffered event or deadline of its orders; a bucket with no
+active order has its state removed.
 
 Timeouts and matches come out of the same operator with an ``outcome``
 column; ``start_order_alerts`` routes them to two outputs.
@@ -31,33 +39,23 @@ from eventide.functions.columns import epoch_ms
 from eventide.streaming.sinks import start_routed
 
 OUTPUT_SCHEMA = "order_id STRING, seq BIGINT, start_ms BIGINT, deadline_ms BIGINT, outcome STRING"
-STATE_SCHEMA = "pending_seq BIGINT, pending_ms BIGINT, buffered STRING"
+STATE_SCHEMA = "orders STRING"
+BUCKETS = 4096
 
 
 def order_matcher(limit_ms: int, first: str = "create", then: str = "pay"):
-    """The per-order state function; a closure so it ships by value."""
+    """The per-bucket state function; a closure so it ships by value."""
     import json
 
     import pandas as pd
 
-    def match(key, batches, state):
-        (order_id,) = key
-        if state.exists:
-            pending_seq, pending_ms, buffered = state.get
-            events = [tuple(e) for e in json.loads(buffered)]
-        else:
-            pending_seq, pending_ms, events = None, None, []
-        watermark = state.getCurrentWatermarkMs()
-        for pdf in batches:
-            times = pdf["t_ms"].to_numpy()
-            arrived = zip(times.tolist(), pdf["seq"].to_numpy().tolist(), pdf["event_type"].tolist())
-            events.extend(e for e in arrived if e[0] > watermark)
+    def step(order_id, pending_seq, pending_ms, events, watermark, out):
+        """Consume one order's events up to the watermark; return its new state."""
         events.sort(key=lambda e: (e[0], e[1]))
-        out = []
         keep = []
         for t_ms, seq, kind in events:
             if t_ms > watermark:
-                keep.append((t_ms, seq, kind))
+                keep.append([t_ms, seq, kind])
                 continue
             if pending_seq is not None:
                 deadline = pending_ms + limit_ms
@@ -71,15 +69,35 @@ def order_matcher(limit_ms: int, first: str = "create", then: str = "pay"):
         if pending_seq is not None and watermark >= pending_ms + limit_ms:
             out.append((order_id, pending_seq, pending_ms, pending_ms + limit_ms, "timeout"))
             pending_seq, pending_ms = None, None
-        if pending_seq is None and not keep:
-            if state.exists:
-                state.remove()
-        else:
-            state.update((pending_seq, pending_ms, json.dumps(keep)))
-            wake = [keep[0][0]] if keep else []
+        return pending_seq, pending_ms, keep
+
+    def match(key, batches, state):
+        active = json.loads(state.get[0]) if state.exists else {}
+        watermark = state.getCurrentWatermarkMs()
+        for pdf in batches:
+            fresh = pdf[pdf["t_ms"] > watermark]
+            arrived = zip(fresh["order_id"].tolist(), fresh["t_ms"].to_numpy().tolist(),
+                          fresh["seq"].to_numpy().tolist(), fresh["event_type"].tolist())
+            for order_id, t_ms, seq, kind in arrived:
+                active.setdefault(order_id, [None, None, []])[2].append([t_ms, seq, kind])
+        out = []
+        wake = []
+        for order_id in list(active):
+            pending_seq, pending_ms, events = active[order_id]
+            pending_seq, pending_ms, keep = step(order_id, pending_seq, pending_ms, events, watermark, out)
+            if pending_seq is None and not keep:
+                del active[order_id]
+                continue
+            active[order_id] = [pending_seq, pending_ms, keep]
+            if keep:
+                wake.append(keep[0][0])
             if pending_seq is not None:
                 wake.append(pending_ms + limit_ms)
+        if active:
+            state.update((json.dumps(active),))
             state.setTimeoutTimestamp(max(min(wake) - 1, watermark))
+        elif state.exists:
+            state.remove()
         if out:
             columns = list(zip(*out))
             yield pd.DataFrame({"order_id": columns[0], "seq": columns[1], "start_ms": columns[2],
@@ -89,16 +107,19 @@ def order_matcher(limit_ms: int, first: str = "create", then: str = "pay"):
 
 
 def order_outcomes_stream(events: DataFrame, limit_seconds: int = 5,
-                          delay: str = "1 millisecond") -> DataFrame:
+                          delay: str = "1 millisecond", buckets: int = BUCKETS) -> DataFrame:
     """Streaming timeouts and matches of typed order events.
 
     ``events`` has ``seq, order_id, event_type, event_time``. Broken creates
-    are resolved silently; each emitted create appears exactly once.
+    are resolved silently; each emitted create appears exactly once. Keep
+    ``buckets`` fixed for a checkpoint: it decides which state group an order
+    belongs to.
     """
     prepared = (events.withWatermark("event_time", delay)
                 .select("order_id", "seq", "event_type", "event_time",
-                        epoch_ms(F.col("event_time")).alias("t_ms")))
-    return prepared.groupBy("order_id").applyInPandasWithState(
+                        epoch_ms(F.col("event_time")).alias("t_ms"),
+                        F.pmod(F.xxhash64("order_id"), F.lit(buckets)).alias("bucket")))
+    return prepared.groupBy("bucket").applyInPandasWithState(
         order_matcher(limit_seconds * 1000), OUTPUT_SCHEMA, STATE_SCHEMA, "append",
         GroupStateTimeout.EventTimeTimeout)
 

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from eventide.operators.sequences import order_outcomes
@@ -122,7 +123,9 @@ def test_non_views_advance_event_time(spark, tmp_path):
     assert emitted(spark, out) == [(1, (T + 300) * 1000, 1)]
 
 
-def test_stream_matcher_equals_batch_outcomes(spark, tmp_path):
+@pytest.mark.parametrize("buckets", [1, orders.BUCKETS])
+def test_stream_matcher_equals_batch_outcomes(spark, tmp_path, buckets):
+    """One bucket puts every order in a single state group; the default spreads them."""
     from tests.test_sequences import events_frame
 
     schema = "seq BIGINT, order_id STRING, event_type STRING, event_time TIMESTAMP"
@@ -130,7 +133,7 @@ def test_stream_matcher_equals_batch_outcomes(spark, tmp_path):
     folder = str(tmp_path)
     events.write.mode("overwrite").parquet(f"{folder}/input")
     stream = spark.readStream.schema(schema).parquet(f"{folder}/input")
-    outcomes = orders.order_outcomes_stream(stream, 5)
+    outcomes = orders.order_outcomes_stream(stream, 5, buckets=buckets)
     query = orders.start_order_alerts(outcomes, f"{folder}/alerts", f"{folder}/matches", f"{folder}/ck")
     query.processAllAvailable()
     far = dt.datetime(2100, 1, 1, tzinfo=dt.timezone.utc)
