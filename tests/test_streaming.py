@@ -149,6 +149,42 @@ def test_stream_matcher_equals_batch_outcomes(spark, tmp_path, buckets):
     assert got == expected
 
 
+def test_stream_matcher_restart_loses_and_repeats_nothing(spark, tmp_path):
+    """Stop mid-stream with orders pending, restart from the checkpoint, then finish."""
+    from tests.test_sequences import CASES, T0, events_frame
+
+    schema = "seq BIGINT, order_id STRING, event_type STRING, event_time TIMESTAMP"
+    events = events_frame(spark)
+    folder = str(tmp_path)
+
+    # cut inside one order: both creates before the stop, the pay after it
+    case = [name for name, _, _ in CASES].index("created twice then paid")
+    cut = dt.datetime.fromtimestamp(T0 + 1000 * case + 2, dt.timezone.utc)
+    events.where(F.col("event_time") < cut).write.mode("overwrite").parquet(f"{folder}/input")
+
+    def run():
+        stream = spark.readStream.schema(schema).parquet(f"{folder}/input")
+        outcomes = orders.order_outcomes_stream(stream, 5, buckets=4)
+        query = orders.start_order_alerts(outcomes, f"{folder}/alerts", f"{folder}/matches", f"{folder}/ck")
+        query.processAllAvailable()
+        return query
+
+    run().stop()
+    events.where(F.col("event_time") >= cut).write.mode("append").parquet(f"{folder}/input")
+    query = run()
+    far = dt.datetime(2100, 1, 1, tzinfo=dt.timezone.utc)
+    for i in range(2):
+        spark.createDataFrame([(-1 - i, "end", "end", far)], schema).write.mode("append").parquet(
+            f"{folder}/input")
+        query.processAllAvailable()
+    query.stop()
+    got = sorted(tuple(r) for r in read_routed(spark, f"{folder}/alerts")
+                 .unionByName(read_routed(spark, f"{folder}/matches")).collect())
+    expected = sorted(tuple(r) for r in order_outcomes(events, 5).where(F.col("outcome") != "broken")
+                      .select("order_id", "seq", "start_ms", "deadline_ms", "outcome").collect())
+    assert got == expected
+
+
 def test_console_sink_takes_every_closed_window(spark, tmp_path):
     from eventide.streaming.sinks import start_console
 
