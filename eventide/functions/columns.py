@@ -59,6 +59,16 @@ def is_page_view(behavior: Column) -> Column:
     return F.coalesce(behavior.contains("pv"), F.lit(False))
 
 
+def page_view_filter_condition(behavior: Column) -> Column:
+    """``is_page_view`` for ``where``: a null result already drops the row.
+
+    Without the ``coalesce`` wrapper the condition reaches the Parquet scan as
+    a pushed string filter, so row groups whose statistics rule out ``pv``
+    are skipped.
+    """
+    return behavior.contains("pv")
+
+
 def floor_div(value: Column, divisor: int) -> Column:
     """Integer floor division of a BIGINT column by a positive constant."""
     d = F.lit(divisor)

@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventide.functions.columns import is_page_view
+from eventide.functions.columns import is_page_view, page_view_filter_condition
 from eventide.operators.ordered import before_in_sequence, first_later, prior_max
 
 
@@ -70,7 +70,8 @@ def view_to_buy_conversions(behavior: DataFrame, within_seconds: int = 3600,
     """
     pv = is_page_view(F.col("behavior"))
     buy = F.coalesce(F.col("behavior") == F.lit("buy"), F.lit(False))
-    per_second = (behavior.where(pv | buy)
+    keep = page_view_filter_condition(F.col("behavior")) | (F.col("behavior") == F.lit("buy"))
+    per_second = (behavior.where(keep)
                   .groupBy("user_id", "item_id", "event_time")
                   .agg(F.count_if(pv).alias("views"), F.max(buy).alias("has_buy")))
     later = first_later(per_second, ["user_id", "item_id"], "event_time", "event_time",

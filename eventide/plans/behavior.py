@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.functions.columns import floor_div, hour_start, is_page_view, utc_date
+from eventide.functions.columns import floor_div, hour_start, page_view_filter_condition, utc_date
 from eventide.operators import activity, sketches
 from eventide.operators.quality import behavior_issues, distinct_rows
 from eventide.operators.ranking import leaderboard_report, top_n, top_n_global
@@ -28,7 +28,7 @@ def behavior_log(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def page_views(behavior: DataFrame) -> DataFrame:
     """Rows whose behavior contains ``pv`` (case-sensitive, untrimmed)."""
-    return behavior.where(is_page_view(F.col("behavior")))
+    return behavior.where(page_view_filter_condition(F.col("behavior")))
 
 
 def item_counts(behavior: DataFrame, size: str = WINDOW_SIZE, slide: str = WINDOW_SLIDE) -> DataFrame:

@@ -13,7 +13,7 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.functions.columns import floor_div, is_page_view, utc_date
+from eventide.functions.columns import floor_div, page_view_filter_condition, utc_date
 from eventide.operators.ingest import (
     ACCESS_COLUMNS,
     BEHAVIOR_COLUMNS,
@@ -118,7 +118,7 @@ def hot_items_from_text(spark: SparkSession, text_path: str, out_dir: str, n: in
     parsed = parse_behavior_lines(read_lines(spark, text_path, with_file=True), keep=["file_path"])
     land_parsed(parsed, BEHAVIOR_COLUMNS, ["file_path"], f"{out_dir}/parsed")
     typed = read_landed(spark, f"{out_dir}/parsed", TYPED, BEHAVIOR_COLUMNS)
-    views = typed.where(is_page_view(F.col("behavior")))
+    views = typed.where(page_view_filter_condition(F.col("behavior")))
     counts = sliding_counts(views.select("item_id", "event_time"), ["item_id"])
     ranked = top_n(counts, ["window_end_ms"], [F.desc("view_count"), F.asc("item_id")], n).select(
         "window_end_ms", "item_id", "view_count", "rank")
