@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from eventide.operators.ingest import good_access, good_behavior, parse_access_lines, parse_behavior_lines
 from eventide.operators.ranking import leaderboard_report
 from eventide.operators.windows import expanded_counts, sliding_counts
-from eventide.plans.behavior import item_counts, rank_items
+from eventide.plans.behavior import item_counts, page_views, rank_items
 
 # 1511658000 is 2017-11-26 01:00:00 UTC. The lines cover a duplicate, a
 # substring match (app_pv), wrong case (PV), a tie and a window edge.
@@ -76,3 +76,16 @@ def test_url_traffic_fixture(spark):
     assert counts.agg(F.sum("view_count")).first()[0] == 480
     twos = counts.where("url = '/index.html' AND view_count = 2").count()
     assert twos == 119
+
+
+def test_page_view_filter_reaches_the_parquet_scan(spark, tmp_path, capsys):
+    path = str(tmp_path / "behavior")
+    rows = [(1, 101, 7, "pv", 1), (2, 101, 7, "app_pv", 2), (3, 102, 7, "PV", 3),
+            (4, 102, 7, None, 4), (5, 103, 8, "buy", 5)]
+    spark.createDataFrame(rows, "user_id BIGINT, item_id BIGINT, category_id BIGINT, "
+                                "behavior STRING, ts BIGINT").write.parquet(path)
+    views = page_views(spark.read.parquet(path))
+    views.explain()
+    plan = capsys.readouterr().out
+    assert "StringContains(behavior,pv)" in plan
+    assert sorted(r["user_id"] for r in views.collect()) == [1, 2]
