@@ -8,7 +8,6 @@ setting gets a private folder of its own.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -56,27 +55,29 @@ def shared_dir(spark: SparkSession) -> str:
     a cluster session without the setting is an error, because a folder local
     to the driver is not visible to executors.
     """
-    configured = spark.conf.get(CHECKPOINT_KEY, None)
-    if not configured:
-        configured = spark.sparkContext.getCheckpointDir()
+    configured = spark.conf.get(CHECKPOINT_KEY, None) or spark.sparkContext.getCheckpointDir()
     if configured:
         if spark.sparkContext.getCheckpointDir() is None:
             spark.sparkContext.setCheckpointDir(configured)
         return configured.rstrip("/")
     master = spark.sparkContext.master or ""
-    if not master.startswith("local"):
+    if not master.startswith("local") or master.startswith("local-cluster"):
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at shared storage "
             "visible to every executor before running these jobs")
-    local = tempfile.mkdtemp(prefix="eventide-")
-    spark.conf.set(CHECKPOINT_KEY, local)
-    spark.sparkContext.setCheckpointDir(local)
-    return local
+    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="eventide-"))
+    return spark.sparkContext.getCheckpointDir()
 
 
 def new_run_dir(spark: SparkSession, job: str) -> str:
-    """A fresh, unique folder under the shared folder for one job run."""
-    path = f"{shared_dir(spark)}/{job}/run-{uuid.uuid4().hex[:12]}"
-    if "://" not in path:
-        os.makedirs(path, exist_ok=True)
-    return path
+    """A unique folder name under the shared folder for one job run.
+
+    Spark's writers create the folder in whichever file system holds it.
+    """
+    return f"{shared_dir(spark)}/{job}/run-{uuid.uuid4().hex[:12]}"
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists in the file system that Spark resolves it to."""
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(target)
