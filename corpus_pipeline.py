@@ -1,3 +1,64 @@
-"""From raw documents to packed training sequences, stage by stage."""
+"""From raw documents to packed training sequences.
 
-STAGES = []
+Each stage takes ``(spark, docs, tables_dir)`` and works on all that the stage
+before it kept; all but the last return the columns they were given.
+"""
+
+from __future__ import annotations
+
+import os
+
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from eventide.llm import packing, quality, repeats, simhash
+from eventide.llm.common import documents, saved
+from eventide.sources.tables import read_table
+
+
+def good_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """Drop documents that the quality model, learnt from ``labels``, rejects."""
+    return quality.good_documents(docs, read_table(spark, tables_dir, "labels"))
+
+
+def distinct_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """Keep one document of each group of near-duplicates."""
+    return simhash.one_of_each(docs)
+
+
+@F.pandas_udf("string")
+def readable(text: pd.Series) -> pd.Series:
+    """UTF-8 text without characters that a cut has left incomplete."""
+    return text.map(lambda b: b.decode("utf-8", "ignore"))
+
+
+def without_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """Cut passages of 200 bytes or more that recur; a text they fill goes."""
+    cut = repeats.without_repeats(docs).withColumn("text", F.when(F.col("n_removed") == 0, F.col("text"))
+                                                   .otherwise(readable("kept")))
+    cut = cut.where("n_removed = 0 OR trim(text) <> ''")
+    if "n_chars" in docs.columns:
+        cut = cut.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    return cut.select(docs.columns)
+
+
+def packed_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """Pack the documents' tokens into sequences of at most 4096."""
+    return packing.packed_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+
+
+STAGES = [
+    ("quality", good_quality),
+    ("near-duplicates", distinct_documents),
+    ("repeated passages", without_repeated_passages),
+    ("packing", packed_sequences),
+]
+
+
+def run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Apply all stages to ``documents``, writing what each of them keeps."""
+    docs = documents(spark, tables_dir)
+    for _, stage in STAGES[:-1]:
+        docs = saved(stage(spark, docs, tables_dir), "corpus")
+    return STAGES[-1][1](spark, docs, tables_dir)

@@ -27,6 +27,17 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def with_row_id(docs: DataFrame, name: str) -> DataFrame:
+    """Add a column that tells rows apart: ``doc_id``, where it does so itself.
+
+    If ids repeat or are null, the rows are numbered and written, so that a
+    later read or a retried task finds the same numbers.
+    """
+    if docs.groupBy("doc_id").count().where("count > 1 OR doc_id IS NULL").isEmpty():
+        return docs.withColumn(name, F.col("doc_id"))
+    return saved(docs.withColumn(name, F.monotonically_increasing_id()), "numbered_documents")
+
+
 def with_position(df: DataFrame, order: list[Column], position: str, name: str) -> DataFrame:
     """Add each row's place (from 0) in the order of the whole table.
 

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import LongType, StructType
 
-from eventide.llm.common import documents, saved
+from eventide.llm.common import documents, saved, with_row_id
 from eventide.operators.graph import component_labels
 
 SHINGLE_WORDS, MAX_BITS = 4, 4
@@ -163,6 +163,17 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bit
     return marked.join(components, "bits").select("doc_id", "bits", "component_id")
 
 
+def one_of_each(docs: DataFrame) -> DataFrame:
+    """The rows of ``docs`` without near-duplicates: the smallest id of a group stays.
+
+    Where ids repeat or are null, an arbitrary row of the group stays.
+    """
+    rows = with_row_id(docs, "_row_id")
+    groups = near_duplicates(rows.select(F.col("_row_id").alias("doc_id"), "text"))
+    first = groups.where("doc_id = component_id").select(F.col("doc_id").alias("_row_id"))
+    return rows.join(first, "_row_id", "left_semi").select(docs.columns)
+
+
 def simhash_components(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's 4-word SimHash and its near-duplicate group."""
     return near_duplicates(documents(spark, tables_dir)).select(
