@@ -1,16 +1,18 @@
 """Byte strings of a given length that occur twice anywhere in a corpus.
 
-Prefix doubling sorts text positions by the rank pair of their first and second
-half, at growing lengths, and drops positions as soon as they are unique. Here
-ranks are polynomial hashes, so half-length ranks need no sorting round. Only
-sampled positions are ranked by half the length: of every window of text, the
-half-length string with the smallest hash, which equal windows choose alike.
-Neighbouring windows with one choice form a run. Spark sorts the runs by that
-string and by their whole content:
+Prefix doubling ranks text positions by strings of growing length and drops a
+position as soon as it is unique. Ranks are polynomial hashes here, which any
+task can compute from prefix sums, so a round only sorts them, and it sorts
+samples: of every window of text, the string of the round's length with the
+smallest hash, which equal windows choose alike. Neighbouring windows with one
+choice form a run. In each round Spark sorts the runs by that string's rank and
+by the rank of their whole content:
 
 * a run whose string is unique has no repeated window and drops out;
 * a run whose whole content recurs is repeated from end to end;
-* the rest are few; each of their positions is sorted by its full rank pair.
+* the rest go on to the next round, one of each content, with longer strings.
+
+The last round's strings are the windows themselves.
 """
 
 from __future__ import annotations
@@ -68,92 +70,99 @@ def sliding_min(x: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(behind[:n - width + 1], ahead[width - 1:n])
 
 
-def runs(text: bytes, length: int) -> tuple[np.ndarray, ...]:
-    """Runs of windows that choose one half-length string.
+def runs(text: bytes, length: int, ranked: int, within: np.ndarray | None = None) -> tuple[np.ndarray, ...]:
+    """Runs of windows of ``length`` bytes that choose one string of ``ranked`` bytes.
 
-    Returns first window, number of windows, the string's hash, the content's
-    hash, and whether the string recurs within a run, which may then repeat itself.
+    ``within`` numbers the windows to look at; runs do not cross its numbers and
+    0 is left out. Returns first window, number of windows, the string's rank, the
+    content's rank, and whether the string recurs within a run, which may then
+    repeat itself.
     """
-    half = (length + 1) // 2
-    width = length - half + 1
+    width = length - ranked + 1
     sums = prefix_sums(text)
-    hashes = mixed(ranks(sums, slice(0, len(text) - half + 1), slice(half, None)))
+    hashes = mixed(ranks(sums, slice(0, len(text) - ranked + 1), slice(ranked, None)))
     chosen = sliding_min(hashes, width)
-    start = np.flatnonzero(np.r_[True, chosen[1:] != chosen[:-1]])
+    change = np.ones(len(chosen), bool)
+    if width > 1:
+        change[1:] = chosen[1:] != chosen[:-1]
+    if within is not None:
+        change[1:] |= within[1:] != within[:-1]
+    start = np.flatnonzero(change)
     count = np.diff(np.r_[start, len(chosen)])
-    content = mixed(ranks(sums, start, start + count + length - 1)) ^ count.astype(np.uint64)
-    # A position is chosen if the largest minimum of the windows over it is its own hash.
-    edge = np.zeros(width - 1, np.uint64)
-    places = np.flatnonzero(~sliding_min(~np.r_[edge, chosen, edge], width) == hashes)
-    again = places[1:][hashes[places[1:]] == hashes[places[:-1]]]
     loops = np.zeros(len(start), bool)
-    near = np.clip(np.r_[again - width + 1, again], 0, len(chosen) - 1)
-    loops[np.searchsorted(start, near, side="right") - 1] = True
-    return start, count, chosen[start], content, loops
-
-
-def sampled_runs(texts: DataFrame, length: int) -> DataFrame:
-    """The runs of every text: ``text_id, start, count, half, content, loops``."""
+    if width > 1:
+        content = mixed(ranks(sums, start, start + count + length - 1)) ^ count.astype(np.uint64)
+        # A position is chosen if the largest minimum of the windows over it is its own hash.
+        edge = np.zeros(width - 1, np.uint64)
+        places = np.flatnonzero(~sliding_min(~np.r_[edge, chosen, edge], width) == hashes)
+        again = places[1:][hashes[places[1:]] == hashes[places[:-1]]]
+        for near in (again - width + 1, again):
+            loops[np.searchsorted(start, np.clip(near, 0, len(chosen) - 1), side="right") - 1] = True
+    else:
+        content = ranks(sums, start, start + length // 2)  # makes ranks of single windows 128 bits wide
+    found = start, count, chosen[start], content, loops
+    return found if within is None else tuple(x[within[start] > 0] for x in found)
+
+
+def ranked_runs(texts: DataFrame, length: int, ranked: int) -> DataFrame:
+    """The runs of every text: ``text_id, start, count, wanted, string, content, loops``.
+
+    With a column ``open`` (runs of the round before) only their windows count;
+    ``wanted`` is false for runs that only serve to be compared with.
+    """
     schema = StructType([texts.schema["text_id"]]).add("start", IntegerType()).add("count", IntegerType()) \
-        .add("half", LongType()).add("content", LongType()).add("loops", "boolean")
+        .add("wanted", "boolean").add("string", LongType()).add("content", LongType()).add("loops", "boolean")
     arrow = to_arrow_schema(schema)
+    later = "open" in texts.columns
+
+    def runs_of(text: bytes, listed: pa.ListScalar | None) -> tuple[np.ndarray, ...]:
+        if listed is None:
+            start, count, *found = runs(text, length, ranked)
+            return start, count, np.ones(len(start), bool), *found
+        first, windows, wanted = (listed.values.field(i).to_numpy(zero_copy_only=False) for i in range(3))
+        within = np.zeros(len(text) - length + 1, np.int32)
+        at = np.repeat(first - np.r_[0, np.cumsum(windows)[:-1]], windows) + np.arange(windows.sum())
+        within[at] = np.repeat(np.arange(1, len(first) + 1), windows)
+        start, count, *found = runs(text, length, ranked, within)
+        return start, count, wanted[within[start] - 1], *found
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows, found = [], []
             for row, text in enumerate(batch.column("text").cast(pa.binary())):
                 if len(text.as_buffer() or b"") >= length:
-                    found.append(runs(text.as_py(), length))
+                    found.append(runs_of(text.as_py(), batch.column("open")[row] if later else None))
                     rows.append(np.full(len(found[-1][0]), row))
             if found:
-                start, count, half, content, loops = map(np.concatenate, zip(*found))
+                start, count, wanted, string, content, loops = map(np.concatenate, zip(*found))
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("text_id").take(pa.array(np.concatenate(rows))), pa.array(start.astype(np.int32)),
-                     pa.array(count.astype(np.int32)), pa.array(half.view(np.int64)), pa.array(content.view(np.int64)),
-                     pa.array(loops)], schema=arrow)
-
-    return texts.select("text_id", "text").mapInArrow(run, schema)
-
-
-def rank_pairs(texts: DataFrame, open_runs: DataFrame, length: int) -> DataFrame:
-    """Every position of ``open_runs`` with the ranks of its two halves."""
-    schema = StructType([texts.schema["text_id"]]).add("start", IntegerType()).add("open", "boolean") \
-        .add("first", LongType()).add("second", LongType())
-    arrow = to_arrow_schema(schema)
-    half = (length + 1) // 2
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row, (text, listed) in enumerate(zip(batch.column("text").cast(pa.binary()), batch.column("runs"))):
-                start, count, whole = (listed.values.field(i).to_numpy(zero_copy_only=False) for i in range(3))
-                at = np.repeat(start - np.r_[0, np.cumsum(count)[:-1]], count) + np.arange(count.sum())
-                sums = prefix_sums(text.as_py())
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column("text_id").take(pa.array(np.full(len(at), row))), pa.array(at.astype(np.int32)),
-                     pa.array(np.repeat(~whole, count)), pa.array(ranks(sums, at, at + half).view(np.int64)),
-                     pa.array(ranks(sums, at + length - half, at + length).view(np.int64))], schema=arrow)
+                     pa.array(count.astype(np.int32)), pa.array(wanted), pa.array(string.view(np.int64)),
+                     pa.array(content.view(np.int64)), pa.array(loops)], schema=arrow)
 
-    listed = open_runs.groupBy("text_id").agg(F.collect_list(F.struct("start", "count", "whole")).alias("runs"))
-    return texts.join(listed, "text_id").select("text_id", "text", "runs").mapInArrow(run, schema)
+    return texts.mapInArrow(run, schema)
 
 
 def repeated_windows(texts: DataFrame, length: int) -> DataFrame:
     """``text_id, start, count``: windows of ``length`` bytes that start elsewhere too."""
-    same_half = Window.partitionBy("half")
-    sorted_half = same_half.orderBy("content")
-    judged = sampled_runs(texts, length).select(
-        "text_id", "start", "count", "loops",
-        F.lag("content").over(sorted_half).eqNullSafe(F.col("content")).alias("seen"),
-        F.lead("content").over(sorted_half).eqNullSafe(F.col("content")).alias("again"),
-        (F.min("content").over(same_half) != F.max("content").over(same_half)).alias("differs"))
-    judged = saved(judged.select("text_id", "start", "count", (F.col("seen") | F.col("again")).alias("whole"),
-                                 (~F.col("seen") & (F.col("differs") | F.col("loops"))).alias("open"))
-                   .where("whole OR open"), "repeated_runs")
-    # One run of each content is enough to tell which of its windows others share.
-    pairs = rank_pairs(texts, judged.where("open"), length)
-    shared = pairs.withColumn("places", F.count("*").over(Window.partitionBy("first", "second")))
-    return judged.where("whole").select("text_id", "start", "count").unionByName(
-        shared.where("open AND places > 1").select("text_id", "start", F.lit(1).alias("count")))
+    same_string = Window.partitionBy("string")
+    in_order = same_string.orderBy("content")
+    found, asked = [], texts
+    for ranked in ((length + 1) // 2, length - length // 8, length):
+        sorted_runs = ranked_runs(asked, length, ranked).select(
+            "text_id", "start", "count", "wanted", "loops",
+            F.lag("content").over(in_order).eqNullSafe(F.col("content")).alias("seen"),
+            F.lead("content").over(in_order).eqNullSafe(F.col("content")).alias("again"),
+            (F.min("content").over(same_string) != F.max("content").over(same_string)).alias("differs"))
+        judged = sorted_runs.select("text_id", "start", "count", "wanted", (F.col("seen") | F.col("again")).alias("whole"),
+                                    (~F.col("seen") & (F.col("differs") | F.col("loops"))).alias("open"))
+        if ranked < length:
+            judged = saved(judged.where("whole AND wanted OR open"), "repeated_runs")
+            still_open = judged.where("open").groupBy("text_id").agg(
+                F.collect_list(F.struct("start", "count", (F.col("wanted") & ~F.col("whole")).alias("wanted"))).alias("open"))
+            asked = texts.join(still_open, "text_id").select("text_id", "text", "open")
+        found.append(judged.where("whole AND wanted").select("text_id", "start", "count"))
+    return found[0].unionByName(found[1]).unionByName(found[2])
 
 
 def without_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
