@@ -19,6 +19,7 @@ PASSAGE_END = r"(?<=\n)|(?<=[.,;:!?|])(?= )"  # after a line break, or between a
 LANE_BITS = 20
 LANES = sum(1 << LANE_BITS * i for i in range(3))  # the lowest bit of each lane
 SEEDS = (0, 1)
+MAX_BROADCAST_ROWS = 500_000  # pairs of ids
 BUCKET_IDS = 2048  # ids per bucket; ids are unique, so this bounds its rows
 
 
@@ -73,9 +74,11 @@ def next_in_line(docs: DataFrame) -> DataFrame:
     heads = bucketed.groupBy("bucket").agg(F.max("doc_id").alias("head"))
     line = with_position(heads, [F.desc("bucket")], "place", "fingerprint_buckets")
     hosts = line.select(F.col("bucket").alias("host"), (F.col("place") + 1).alias("next"))
-    last = F.lit(line.count())
-    guests = (hosts.join(line, F.col("next") % last == F.col("place"))
+    buckets = line.count()
+    guests = (hosts.join(line, F.col("next") % F.lit(buckets) == F.col("place"))
               .select(F.col("host"), F.col("head").alias("guest_id")))
+    if buckets <= MAX_BROADCAST_ROWS:
+        guests = F.broadcast(guests)  # else texts are shuffled once more, as for ids with wide gaps
     return bucketed.withColumn("guest", F.lit(False)).unionByName(
         docs.join(guests, F.col("doc_id").eqNullSafe(F.col("guest_id")))
         .select(*docs.columns, F.col("host").alias("bucket"), F.lit(True).alias("guest")))
