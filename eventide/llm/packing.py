@@ -118,7 +118,7 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY, group_pieces: int = GROUP_
     if "_group" in pieces.columns:
         raise ValueError("the column name _group is taken")
     pieces = pieces.drop("sequence_id", "offset", "_open", "_used", "_bound")
-    schema = StructType(pieces.schema.fields).add("sequence_id", "long").add("offset", "long") \
+    schema = StructType([*pieces.schema.fields]).add("sequence_id", "long").add("offset", "long") \
         .add("_open", "boolean").add("_used", "long").add("_bound", "long").add("_group", "long")
 
     def pack_group(rows: pd.DataFrame) -> pd.DataFrame:

@@ -176,7 +176,7 @@ def without_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     docs = with_row_id(docs.drop("kept", "n_bytes", "n_removed", "n_spans", "text_id", "spans"), "text_id")
     found = repeated_windows(docs.select("text_id", "text"), length)
     spans = found.groupBy("text_id").agg(F.collect_list(F.struct("start", "count")).alias("spans"))
-    schema = StructType(docs.drop("text_id").schema.fields).add("kept", BinaryType()).add("n_bytes", LongType()) \
+    schema = StructType([*docs.drop("text_id").schema.fields]).add("kept", BinaryType()).add("n_bytes", LongType()) \
         .add("n_removed", LongType()).add("n_spans", LongType())
     arrow = to_arrow_schema(schema)
 

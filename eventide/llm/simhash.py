@@ -30,20 +30,25 @@ REFERENCES = np.random.default_rng(7).integers(0, 2**64, 16, np.uint64)
 LARGE_BUCKET = 4096  # fingerprints; larger buckets are filed again by their other bits
 
 
-def fingerprint(text: bytes, shingle_words: int = SHINGLE_WORDS) -> int:
-    """Majority bits of the XXH64 hashes (seed 42) of all word shingles.
+def shingle_hashes(text: bytes, shingle_words: int) -> np.ndarray:
+    """XXH64 (seed 42) of each run of ``shingle_words`` words, joined by spaces.
 
     ASCII letters are lower-cased and ASCII white space separates words. A text
-    of fewer words is one shingle; without words the fingerprint is 0.
+    of fewer words is one shingle; a text without words has none.
     """
     words = text.lower().split()
     if not words:
-        return 0
+        return np.empty(0, np.uint64)
     line = b" ".join(words)
     ends = np.cumsum([len(w) + 1 for w in words]) - 1
     first = min(shingle_words, len(words)) - 1
     starts = np.concatenate([[0], ends[:len(ends) - first - 1] + 1]).tolist()
-    hashes = np.array([xxhash.xxh64_intdigest(line[a:b], 42) for a, b in zip(starts, ends[first:].tolist())], "<u8")
+    return np.array([xxhash.xxh64_intdigest(line[a:b], 42) for a, b in zip(starts, ends[first:].tolist())], np.uint64)
+
+
+def fingerprint(text: bytes, shingle_words: int = SHINGLE_WORDS) -> int:
+    """Majority bits of the hashes of all word shingles; 0 for a text without words."""
+    hashes = shingle_hashes(text, shingle_words)
     ones = np.unpackbits(hashes.view(np.uint8).reshape(-1, 8), axis=1, bitorder="little").sum(axis=0, dtype=np.int64)
     return int(np.packbits(2 * ones > len(hashes), bitorder="little").view("<u8")[0])
 
