@@ -11,18 +11,25 @@ import json
 import re
 from array import array
 from functools import lru_cache
+from itertools import islice
 from unicodedata import normalize
 
 import regex
 from tokenizers import Tokenizer, models
 
-MAX_WORDS = 1_400_000  # cached words per Python worker; the cache starts anew beyond it
-MAX_PIECES = 400_000
+MAX_WORDS, MAX_PIECES = 700_000, 200_000  # cached per Python worker
 #: Texts with these go through the library whole: str.split() also splits at
 #: the separators, and str.lower() looks at the letters around a sigma.
 WHOLE = "[\x1c-\x1f\u03a3\u0130]"
 
 
+def make_room(cache: dict, most: int) -> None:
+    """Forget the newer half of a full cache: frequent words come early."""
+    if len(cache) >= most:
+        for key in list(islice(reversed(cache), most // 2)):
+            del cache[key]
+
+
 def byte_letters() -> dict[int, int]:
     """The printable stand-in of each byte in byte-level models: itself where
     it prints, else the next free character from U+0100 on."""
@@ -40,8 +47,7 @@ class PieceIds(dict):
 
     def __missing__(self, piece: str) -> bytes:
         letters = piece.encode().decode("latin-1").translate(self.letters)
-        if len(self) >= MAX_PIECES:
-            self.clear()
+        make_room(self, MAX_PIECES)
         self[piece] = ids = array("I", [token.id for token in self.model.tokenize(letters)]).tobytes()
         return ids
 
@@ -63,8 +69,7 @@ class WordIds(dict):
         self.pieces = PieceIds(self.tokenizer.model)
 
     def __missing__(self, word: str) -> bytes:
-        if len(self) >= MAX_WORDS:
-            self.clear()
+        make_room(self, MAX_WORDS)
         self[word] = ids = b"".join(map(self.pieces.__getitem__, self.split(word)))
         return ids
 
