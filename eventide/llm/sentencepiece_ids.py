@@ -107,8 +107,9 @@ class Words(dict):
         new = [*words.difference(self)]
         plain = [w.replace(SPACE, " ")[self.prefixed:] for w in new]
         for word, ours, theirs in zip(new, self.tokenizer.encode_batch_fast(new), self.other.encode(plain)):
-            ids = ours.ids
-            self[word] = np.array(ids, "<i4").tobytes(), ids == theirs
+            # A lone mark is what is left of a last space; the other library gives an empty text no ids.
+            same = ours.ids == (theirs or [self.other.piece_to_id(word)])
+            self[word] = np.array(ours.ids, "<i4").tobytes(), same
 
 
 @lru_cache(maxsize=2)
