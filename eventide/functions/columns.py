@@ -11,17 +11,17 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A base-10 integer with an optional sign, surrounded by any mix of spaces,
-# tabs and carriage returns.
-INTEGER_TEXT = r"^[ \t\r]*[+-]?[0-9]+[ \t\r]*$"
+# tabs and carriage returns. \z is the very end; $ also matches before a line break.
+INTEGER_TEXT = r"^[ \t\r]*[+-]?[0-9]+[ \t\r]*\z"
 # The same without surrounding blanks other than plain spaces.
-SPACED_INTEGER_TEXT = r"^ *[+-]?[0-9]+ *$"
+SPACED_INTEGER_TEXT = r"^ *[+-]?[0-9]+ *\z"
 
 # Largest magnitude of epoch seconds whose microseconds fit a timestamp.
 MAX_EPOCH_SECONDS = 9_223_372_036_854
 
 
 def _blank_trimmed(c: Column) -> Column:
-    return F.regexp_replace(c, r"^[ \t\r]+|[ \t\r]+$", "")
+    return F.regexp_replace(c, r"^[ \t\r]+|[ \t\r]+\z", "")
 
 
 def strict_long(c: Column, pattern: str = INTEGER_TEXT) -> Column:
@@ -37,7 +37,7 @@ def strict_int(c: Column, pattern: str = INTEGER_TEXT) -> Column:
 
 
 def seconds_in_range(seconds: Column) -> Column:
-    return F.abs(seconds) <= F.lit(MAX_EPOCH_SECONDS)
+    return seconds.between(-MAX_EPOCH_SECONDS, MAX_EPOCH_SECONDS)
 
 
 def epoch_seconds_to_time(seconds: Column) -> Column:
@@ -72,7 +72,7 @@ def page_view_filter_condition(behavior: Column) -> Column:
 def floor_div(value: Column, divisor: int) -> Column:
     """Integer floor division of a BIGINT column by a positive constant."""
     d = F.lit(divisor)
-    return ((value - F.pmod(value, d)) / d).cast("bigint")
+    return F.call_function("div", value - F.pmod(value, d), d)
 
 
 def floor_to(ts: Column, seconds: int) -> Column:
@@ -98,7 +98,7 @@ def access_log_time(text: Column) -> Column:
     Anything before or after the time, a day or month out of range, an hour
     of 24 or a second of 60 gives null.
     """
-    pattern = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4}):([0-9]{1,2}):([0-9]{1,2}):([0-9]{1,2})$"
+    pattern = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4}):([0-9]{1,2}):([0-9]{1,2}):([0-9]{1,2})\z"
     parts = [F.regexp_extract(text, pattern, i).cast("int") for i in range(1, 7)]
     day, month, year, hour, minute, second = parts
     made = F.try_make_timestamp(years=year, months=month, days=day, hours=hour,

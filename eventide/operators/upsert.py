@@ -19,20 +19,12 @@ independent of how the input is split into batches.
 
 from __future__ import annotations
 
-import os
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    if "://" not in path:
-        return os.path.exists(path)
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
+from eventide.session import path_exists
 
 
 def upsert_batch(spark: SparkSession, table_dir: str, contribution: DataFrame, batch_id: int,
@@ -42,15 +34,15 @@ def upsert_batch(spark: SparkSession, table_dir: str, contribution: DataFrame, b
     Returns False when the batch had already been applied.
     """
     commit = f"{table_dir}/_commits/batch={batch_id}"
-    if _exists(spark, commit):
+    if path_exists(spark, commit):
         return False
     staged = f"{table_dir}/_staging/batch={batch_id}"
     data = f"{table_dir}/data"
-    if not _exists(spark, f"{staged}/_SUCCESS"):
+    if not path_exists(spark, f"{staged}/_SUCCESS"):
         merged = contribution
-        if _exists(spark, data):
+        if path_exists(spark, data):
             touched = contribution.select("bucket").distinct()
-            current = spark.read.parquet(data).join(touched, "bucket", "left_semi")
+            current = spark.read.schema(contribution.schema).parquet(data).join(touched, "bucket", "left_semi")
             merged = current.unionByName(contribution)
         combine(merged).write.mode("overwrite").parquet(staged)
     (spark.read.parquet(staged).write.mode("overwrite")
@@ -60,7 +52,9 @@ def upsert_batch(spark: SparkSession, table_dir: str, contribution: DataFrame, b
 
 
 def read_table_rows(spark: SparkSession, table_dir: str) -> DataFrame:
-    return spark.read.parquet(f"{table_dir}/data").drop("bucket")
+    # Batches without rows leave no data files, so the schema comes from what they staged.
+    schema = spark.read.parquet(f"{table_dir}/_staging").drop("batch").schema
+    return spark.read.schema(schema).parquet(f"{table_dir}/data").drop("bucket")
 
 
 def hash_bucket(col: str, buckets: int) -> F.Column:

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from eventide.operators.ingest import bad_records, decode_records, good_records
 from eventide.operators.ranking import leaderboard_report
 from eventide.streaming.sinks import start_routed
-from eventide.streaming.windows import hot_items
+from eventide.streaming.windows import best_per_window, item_view_counts
 
 
 def start_record_landing(records: DataFrame, table_path: str, quarantine_path: str,
@@ -26,13 +26,13 @@ def start_record_landing(records: DataFrame, table_path: str, quarantine_path: s
                         checkpoint, name)
 
 
-def hot_items_from_records(records: DataFrame, n: int = 3, delay: str = "1 millisecond") -> DataFrame:
-    """Streaming top n items per closed sliding hour window, from topic records.
+def item_counts_from_records(records: DataFrame, delay: str = "1 millisecond") -> DataFrame:
+    """Streaming page views per item and closed sliding hour window, from topic records.
 
     Event time comes from each line; every usable record advances the
     watermark, page view or not.
     """
-    return hot_items(good_records(decode_records(records)), n, delay=delay)
+    return item_view_counts(good_records(decode_records(records)), delay=delay)
 
 
 def start_hot_items_job(records: DataFrame, ranked_path: str, reports_path: str,
@@ -42,10 +42,9 @@ def start_hot_items_job(records: DataFrame, ranked_path: str, reports_path: str,
     Returns the two started queries: the ranking (which also writes one
     report block per closed window) and the quarantine of unusable records.
     """
-    ranked = hot_items_from_records(records, n)
-    main = start_routed(ranked, {
-        ranked_path: lambda b: b,
-        reports_path: lambda b: leaderboard_report(b, "item_id"),
+    main = start_routed(item_counts_from_records(records), {
+        ranked_path: lambda b: best_per_window(b, "item_id", n),
+        reports_path: lambda b: leaderboard_report(best_per_window(b, "item_id", n), "item_id"),
     }, f"{checkpoint}/ranked")
     bad = start_routed(decode_records(records),
                        {quarantine_path: bad_records}, f"{checkpoint}/quarantine")

@@ -75,7 +75,7 @@ def order_matcher(limit_ms: int, first: str = "create", then: str = "pay"):
         active = json.loads(state.get[0]) if state.exists else {}
         watermark = state.getCurrentWatermarkMs()
         for pdf in batches:
-            fresh = pdf[pdf["t_ms"] > watermark]
+            fresh = pdf[pdf["t_ms"] > watermark] if watermark > 0 else pdf  # 0: no watermark yet
             arrived = zip(fresh["order_id"].tolist(), fresh["t_ms"].to_numpy().tolist(),
                           fresh["seq"].to_numpy().tolist(), fresh["event_type"].tolist())
             for order_id, t_ms, seq, kind in arrived:

@@ -7,7 +7,6 @@ The folder holding the generated table sets (``sf0.001``, ``sf0.01``,
 from __future__ import annotations
 
 import os
-import tempfile
 
 import pytest
 
@@ -19,10 +18,6 @@ def spark():
     session = build_session(app_name="eventide-tests", master="local[4]", shuffle_partitions=4,
                             driver_memory="4g")
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        folder = tempfile.mkdtemp(prefix="eventide-tests-")
-        session.conf.set("spark.checkpoint.dir", folder)
-        session.sparkContext.setCheckpointDir(folder)
     yield session
     session.stop()
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from eventide.operators.sequences import order_outcomes
 from eventide.sources.tables import BEHAVIOR_LOG_SCHEMA
 from eventide.streaming import orders, windows
-from eventide.streaming.sinks import read_routed, start_parquet
+from eventide.streaming.sinks import read_routed, start_parquet, start_routed
 
 T = 1511658000  # 01:00:00 UTC; steps give seconds after it
 ITEMS = {"a": 1, "b": 2, "c": 3, "late": 4, "z": 5, "gone": 6}
@@ -49,7 +49,7 @@ class Script:
 
 def emitted(spark, path):
     try:
-        return sorted(tuple(r) for r in spark.read.parquet(path).collect())
+        return sorted(tuple(r) for r in read_routed(spark, path).collect())
     except Exception:
         return []
 
@@ -57,8 +57,8 @@ def emitted(spark, path):
 def test_top_items_emitted_once_per_closed_window(spark, tmp_path):
     script = Script(spark, str(tmp_path))
     out, ck = f"{tmp_path}/out", f"{tmp_path}/ck"
-    query = start_parquet(windows.hot_items(script.stream(), 3, size="10 minutes", slide="5 minutes"),
-                          out, ck)
+    query = start_routed(windows.item_view_counts(script.stream(), size="10 minutes", slide="5 minutes"),
+                         {out: lambda b: windows.best_per_window(b, "item_id")}, ck)
     seen, new_per_step = [], []
     for step in SCRIPT:
         script.push(step)
@@ -185,19 +185,14 @@ def test_stream_matcher_restart_loses_and_repeats_nothing(spark, tmp_path):
     assert got == expected
 
 
-def test_console_sink_takes_every_closed_window(spark, tmp_path):
+def test_console_sink_prints_every_row(spark, tmp_path, capsys):
     from eventide.streaming.sinks import start_console
 
-    script = Script(spark, str(tmp_path))
-    query = start_console(windows.hot_items(script.stream(), 3, size="10 minutes", slide="5 minutes"),
-                          rows=50)
+    rows = [(i,) for i in range(50)]  # more than a console table shows
+    spark.createDataFrame(rows, "n INT").write.parquet(f"{tmp_path}/in")
+    query = start_console(spark.readStream.schema("n INT").parquet(f"{tmp_path}/in"))
     try:
-        for step in SCRIPT:
-            script.push(step)
-            query.processAllAvailable()
-        progress = query.recentProgress
+        query.processAllAvailable()
     finally:
         query.stop()
-    assert "console" in progress[-1]["sink"]["description"].lower()
-    assert sum(p["numInputRows"] for p in progress) == sum(len(step) for step in SCRIPT)
-    assert query.exception() is None
+    assert sorted(map(int, capsys.readouterr().out.split())) == [n for n, in rows]
