@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import lru_cache
+from typing import Any
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -12,6 +16,16 @@ DOCUMENTS = "documents"
 ROW_BITS = 33  # monotonically_increasing_id keeps the row number in the lower 33 bits
 
 
+@lru_cache(maxsize=1)
+def worker_model(build: Callable[[str], Any], path: str) -> Any:
+    """``build(path)`` once per Python worker, which keeps one model at a time.
+
+    Tasks of other text operators call ``worker_model.cache_clear()`` first, so
+    that a model's cached words don't take the memory their texts need.
+    """
+    return build(path)
+
+
 def documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, DOCUMENTS)
 

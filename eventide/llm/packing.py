@@ -22,8 +22,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from eventide.llm.common import documents, saved
-from eventide.llm.word_bpe import word_ids
+from eventide.llm.common import documents, saved, worker_model
+from eventide.llm.word_bpe import WordIds
 
 CAPACITY = 4096
 END_OF_DOCUMENT = 1
@@ -43,7 +43,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY,
     arrow = to_arrow_schema(schema)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, end, width = word_ids(tokenizer).encode, end_id.to_bytes(4, "little"), 4 * capacity
+        encode, end, width = worker_model(WordIds, tokenizer).encode, end_id.to_bytes(4, "little"), 4 * capacity
         for batch in batches:
             rows, found = [], []
             for row, text in enumerate(batch.column("text")):

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DoubleType, StructType
 
-from eventide.llm.common import documents, saved
+from eventide.llm.common import documents, saved, worker_model
 from eventide.sources.tables import read_table
 
 MAX_TRAINING_ROWS = 200_000  # expected size of the sample that reaches the driver
@@ -54,6 +54,7 @@ def measured(docs: DataFrame) -> DataFrame:
     arrow = to_arrow_schema(schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        worker_model.cache_clear()
         for batch in batches:
             found = np.array([measure(t.as_py() or b"") for t in batch.column("text").cast(pa.binary())])
             columns = found.reshape(-1, len(MEASURES)).T
@@ -183,6 +184,7 @@ def good_documents(docs: DataFrame, labels: DataFrame, least: float = 0.5) -> Da
     model = learnt(saved(measured(docs), "text_measures"), labels)
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        worker_model.cache_clear()
         for batch in batches:
             texts = batch.column("text").cast(pa.binary())
             rows = np.array([measure(t.as_py() or b"") for t in texts]).reshape(-1, len(MEASURES))

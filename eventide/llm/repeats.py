@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import BinaryType, IntegerType, LongType, StructType
 
-from eventide.llm.common import documents, saved, with_row_id
+from eventide.llm.common import documents, saved, with_row_id, worker_model
 
 LENGTH = 200
 _random = np.random.default_rng(2024)
@@ -127,6 +127,7 @@ def ranked_runs(texts: DataFrame, length: int, ranked: int) -> DataFrame:
         return start, count, wanted[within[start] - 1], *found
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        worker_model.cache_clear()
         for batch in batches:
             rows, found = [], []
             for row, text in enumerate(batch.column("text").cast(pa.binary())):

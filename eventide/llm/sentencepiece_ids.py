@@ -13,7 +13,6 @@ import os
 import re
 import struct
 from collections.abc import Iterator
-from functools import lru_cache
 from itertools import chain
 
 import numpy as np
@@ -25,7 +24,7 @@ from pyspark.sql.types import ArrayType, IntegerType, StructType
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Regex, Tokenizer, decoders, models, normalizers
 
-from eventide.llm.common import documents
+from eventide.llm.common import documents, worker_model
 
 SPACE = "▁"  # stands for a space in pieces
 UNKNOWN, BYTE, UNIGRAM = 2, 6, 1  # piece types and the model type of the file format
@@ -95,6 +94,7 @@ class Words(dict):
 
     def __init__(self, path: str):
         super().__init__()
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "true")
         self.tokenizer, self.bytes = built(path)
         self.normalise = self.tokenizer.normalizer.normalize_str
         self.tokenizer.normalizer = normalizers.Sequence([])  # words arrive normalised
@@ -112,12 +112,6 @@ class Words(dict):
             self[word] = np.array(ours.ids, "<i4").tobytes(), same
 
 
-@lru_cache(maxsize=2)
-def model(path: str) -> Words:
-    os.environ.setdefault("TOKENIZERS_PARALLELISM", "true")
-    return Words(path)
-
-
 def encoded(docs: DataFrame, path: str) -> DataFrame:
     """Add ``ids`` and ``parity``: whether both libraries give these ids for every word.
 
@@ -129,7 +123,7 @@ def encoded(docs: DataFrame, path: str) -> DataFrame:
     split = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+").findall
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = model(path)
+        words = worker_model(Words, path)
         for whole in batches:
             for batch in (whole.slice(i, TEXTS) for i in range(0, whole.num_rows, TEXTS)):
                 texts = [split(words.normalise(t)) if t else [] for t in batch.column("text").to_pylist()]
@@ -151,7 +145,7 @@ def decoded(tokens: DataFrame, path: str) -> DataFrame:
     arrow = to_arrow_schema(schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = model(path)
+        words = worker_model(Words, path)
         for batch in batches:
             texts = []
             for ids in batch.column("ids"):

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import LongType, StructType
 
-from eventide.llm.common import documents, saved, with_row_id
+from eventide.llm.common import documents, saved, with_row_id, worker_model
 from eventide.operators.graph import component_labels
 
 SHINGLE_WORDS, MAX_BITS = 4, 4
@@ -59,6 +59,7 @@ def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFra
     arrow = to_arrow_schema(schema)
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        worker_model.cache_clear()
         for batch in batches:
             found = [fingerprint(t.as_py() or b"", shingle_words) for t in batch.column("text").cast(pa.binary())]
             yield pa.RecordBatch.from_arrays(

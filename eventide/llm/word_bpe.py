@@ -10,7 +10,6 @@ from __future__ import annotations
 import json
 import re
 from array import array
-from functools import lru_cache
 from itertools import islice
 from unicodedata import normalize
 
@@ -78,9 +77,3 @@ class WordIds(dict):
         if self.whole.search(text):
             return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
         return b"".join(map(self.__getitem__, normalize("NFC", text).lower().split()))
-
-
-@lru_cache(maxsize=2)
-def word_ids(path: str) -> WordIds:
-    """The encoder of this worker for ``path``; its cache outlives a task."""
-    return WordIds(path)

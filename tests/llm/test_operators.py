@@ -13,7 +13,7 @@ import xxhash
 from tokenizers import Tokenizer
 
 from eventide.llm import multiset_hash, packing, passages, quality, repeats, sentencepiece_ids, sharding, simhash, topk, warc
-from eventide.llm.word_bpe import word_ids
+from eventide.llm.word_bpe import WordIds
 
 DOCS = "doc_id BIGINT, text STRING, source STRING, shard STRING"
 RNG = random.Random(5)
@@ -75,7 +75,7 @@ def test_bound_holds_where_pieces_cannot_share():
 
 
 def test_word_ids_equal_the_library():
-    ours = word_ids(tokenizer("word_bpe_49k.json"))
+    ours = WordIds(tokenizer("word_bpe_49k.json"))
     odd = ["It's  x\x1cy", "ΑΣ İ", "é é", "don't 123 ½", "a b", "###!! <|startoftext|>x"]
     for text in [t or "" for t in TEXTS] + odd:
         assert np.frombuffer(ours.encode(text), "<u4").tolist() == ours.tokenizer.encode(text, add_special_tokens=False).ids
