@@ -11,6 +11,7 @@ import os
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from eventide.llm import packing, quality, repeats, simhash
 from eventide.llm.common import documents, saved
@@ -27,7 +28,7 @@ def distinct_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
     return simhash.one_of_each(docs)
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(StringType())
 def readable(text: pd.Series) -> pd.Series:
     """UTF-8 text without characters that a cut has left incomplete."""
     return text.map(lambda b: b.decode("utf-8", "ignore"))
