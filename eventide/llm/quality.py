@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DoubleType, StructType
 
-from eventide.llm.common import documents, saved, worker_model
+from eventide.llm.common import documents, few_rows, saved, worker_model
 from eventide.sources.tables import read_table
 
 MAX_TRAINING_ROWS = 200_000  # expected size of the sample that reaches the driver
@@ -55,7 +55,7 @@ def measured(docs: DataFrame) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         worker_model.cache_clear()
-        for batch in batches:
+        for batch in few_rows(batches):
             found = np.array([measure(t.as_py() or b"") for t in batch.column("text").cast(pa.binary())])
             columns = found.reshape(-1, len(MEASURES)).T
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *map(pa.array, columns)], schema=arrow)
@@ -185,7 +185,7 @@ def good_documents(docs: DataFrame, labels: DataFrame, least: float = 0.5) -> Da
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         worker_model.cache_clear()
-        for batch in batches:
+        for batch in few_rows(batches):
             texts = batch.column("text").cast(pa.binary())
             rows = np.array([measure(t.as_py() or b"") for t in texts]).reshape(-1, len(MEASURES))
             yield batch.filter(pa.array(model.scores(rows) >= least))

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import BinaryType, IntegerType, LongType, StructType
 
-from eventide.llm.common import documents, saved, with_row_id, worker_model
+from eventide.llm.common import documents, few_rows, saved, with_row_id, worker_model
 
 LENGTH = 200
 _random = np.random.default_rng(2024)
@@ -128,7 +128,7 @@ def ranked_runs(texts: DataFrame, length: int, ranked: int) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         worker_model.cache_clear()
-        for batch in batches:
+        for batch in few_rows(batches):
             rows, found = [], []
             for row, text in enumerate(batch.column("text").cast(pa.binary())):
                 if len(text.as_buffer() or b"") >= length:
@@ -191,7 +191,7 @@ def without_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
         return kept, len(text), int(removed.sum()), int((np.diff(np.r_[False, removed].astype(np.int8)) == 1).sum())
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in few_rows(batches):
             texts = batch.column("text").cast(pa.binary())
             done = [cut(text.as_py() or b"", listed) for text, listed in zip(texts, batch.column("spans"))]
             if done:
