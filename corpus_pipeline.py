@@ -8,10 +8,8 @@ from __future__ import annotations
 
 import os
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
 from eventide.llm import packing, quality, repeats, simhash
 from eventide.llm.common import documents, saved
@@ -28,16 +26,10 @@ def distinct_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
     return simhash.one_of_each(docs)
 
 
-@F.pandas_udf(StringType())
-def readable(text: pd.Series) -> pd.Series:
-    """UTF-8 text without characters that a cut has left incomplete."""
-    return text.map(lambda b: b.decode("utf-8", "ignore"))
-
-
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Cut passages of 200 bytes or more that recur; a text they fill goes."""
-    cut = repeats.without_repeats(docs).withColumn("text", F.when(F.col("n_removed") == 0, F.col("text"))
-                                                   .otherwise(readable("kept")))
+    cut = repeats.without_repeats(docs, as_text=True)
+    cut = cut.withColumn("text", F.when(F.col("n_removed") == 0, F.col("text")).otherwise(F.col("kept")))
     cut = cut.where("n_removed = 0 OR trim(text) <> ''")
     if "n_chars" in docs.columns:
         cut = cut.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))

@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import BinaryType, IntegerType, LongType, StructType
+from pyspark.sql.types import BinaryType, IntegerType, LongType, StringType, StructType
 
 from eventide.llm.common import documents, few_rows, saved, with_row_id, worker_model
 
@@ -166,18 +166,20 @@ def repeated_windows(texts: DataFrame, length: int) -> DataFrame:
     return found[0].unionByName(found[1]).unionByName(found[2])
 
 
-def without_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
+def without_repeats(docs: DataFrame, length: int = LENGTH, as_text: bool = False) -> DataFrame:
     """Remove every byte covered by a string of ``length`` bytes that recurs.
 
     Adds ``kept`` (the remaining bytes), ``n_bytes``, ``n_removed`` and ``n_spans``
     (maximal removed runs) to the columns of ``docs``, replacing columns of these
     names. A null text counts as empty; texts shorter than ``length`` stay whole.
+    With ``as_text``, ``kept`` is a string without characters that a cut left
+    incomplete.
     Rows are told apart by ``doc_id``; if ids repeat or are null, rows are numbered.
     """
     docs = with_row_id(docs.drop("kept", "n_bytes", "n_removed", "n_spans", "text_id", "spans"), "text_id")
     found = repeated_windows(docs.select("text_id", "text"), length)
     spans = found.groupBy("text_id").agg(F.collect_list(F.struct("start", "count")).alias("spans"))
-    schema = StructType([*docs.drop("text_id").schema.fields]).add("kept", BinaryType()).add("n_bytes", LongType()) \
+    schema = StructType([*docs.drop("text_id").schema.fields]).add("kept", StringType() if as_text else BinaryType()).add("n_bytes", LongType()) \
         .add("n_removed", LongType()).add("n_spans", LongType())
     arrow = to_arrow_schema(schema)
 
@@ -194,6 +196,8 @@ def without_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
         for batch in few_rows(batches):
             texts = batch.column("text").cast(pa.binary())
             done = [cut(text.as_py() or b"", listed) for text, listed in zip(texts, batch.column("spans"))]
+            if as_text:
+                done = [(kept.decode("utf-8", "ignore"), *counts) for kept, *counts in done]
             if done:
                 new = [pa.array(c, t) for c, t in zip(zip(*done), arrow.types[-4:])]
                 yield pa.RecordBatch.from_arrays([*(batch.column(n) for n in arrow.names[:-4]), *new], schema=arrow)

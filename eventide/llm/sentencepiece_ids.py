@@ -12,6 +12,7 @@ from __future__ import annotations
 import os
 import re
 import struct
+from array import array
 from collections.abc import Iterator
 from itertools import chain
 
@@ -24,11 +25,13 @@ from pyspark.sql.types import ArrayType, IntegerType, StructType
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Regex, Tokenizer, decoders, models, normalizers
 
-from eventide.llm.common import documents, worker_model
+from eventide.llm.common import documents, few_rows, worker_model
+from eventide.llm.word_bpe import make_room
 
 SPACE = "▁"  # stands for a space in pieces
 UNKNOWN, BYTE, UNIGRAM = 2, 6, 1  # piece types and the model type of the file format
-MAX_WORDS, TEXTS = 600_000, 512
+MAX_WORDS = 250_000  # cached per Python worker
+TEXTS, AT_ONCE = 256, 8192  # texts and new words encoded together
 
 
 def fields(data: bytes) -> Iterator[tuple[int, int | float | bytes]]:
@@ -57,14 +60,21 @@ def fields(data: bytes) -> Iterator[tuple[int, int | float | bytes]]:
         yield number, struct.unpack("<f", value)[0] if kind == 5 else value
 
 
-def built(path: str) -> tuple[Tokenizer, list[bytes]]:
-    """The tokenizer equal to a SentencePiece model, and the bytes of each piece."""
+def model_parts(path: str) -> tuple[list[dict], dict, dict]:
+    """A model file's pieces, training settings and normaliser settings, by field number."""
     with open(path, "rb") as file:
         message = [*fields(file.read())]
     pieces = [{1: b"", 2: 0.0, 3: 1} | dict(fields(v)) for n, v in message if n == 1]
     trainer = next((dict(fields(v)) for n, v in message if n == 2), {})
-    rules = {3: 1, 4: 1} | next((dict(fields(v)) for n, v in message if n == 3), {})
+    return pieces, trainer, {3: 1, 4: 1} | next((dict(fields(v)) for n, v in message if n == 3), {})
+
+
+def built(path: str) -> Tokenizer:
+    """The tokenizer equal to a SentencePiece model."""
+    pieces, trainer, rules = model_parts(path)
     names = [p[1].decode() for p in pieces]
+    if any(re.search(f"[^{SPACE}]{SPACE}", n) for n in names):
+        raise ValueError(f"{path} has pieces of more than one word")
     unknown = next(i for i, p in enumerate(pieces) if p[3] == UNKNOWN)
     fallback = any(p[3] == BYTE for p in pieces)
     if trainer.get(3, UNIGRAM) == UNIGRAM:
@@ -83,33 +93,42 @@ def built(path: str) -> tuple[Tokenizer, list[bytes]]:
     tokenizer.normalizer = normalizers.Sequence([*steps, normalizers.Replace(" ", SPACE)])
     tokenizer.decoder = decoders.Sequence([decoders.Replace(SPACE, " "), decoders.ByteFallback(), decoders.Fuse(),
                                            decoders.Strip(" ", int(bool(rules[3])), 0)])
-    if any(re.search(f"[^{SPACE}]{SPACE}", n) for n in names):
-        raise ValueError(f"{path} has pieces of more than one word")
-    return tokenizer, [bytes([int(n[3:-1], 16)]) if p[3] == BYTE else n.replace(SPACE, " ").encode()
-                       for n, p in zip(names, pieces)]
+    return tokenizer
+
+
+def piece_bytes(path: str) -> tuple[list[bytes], int]:
+    """The bytes each id stands for, and how many spaces encoding puts before a text."""
+    pieces, _, rules = model_parts(path)
+    return [bytes([int(p[1][3:-1], 16)]) if p[3] == BYTE else p[1].replace(SPACE.encode(), b" ")
+            for p in pieces], int(bool(rules[3]))
 
 
 class Words(dict):
-    """normalised word with its space marks -> (ids as 4 bytes each, equal in both libraries)"""
+    """normalised word with its space marks -> its ids, 4 bytes each"""
 
     def __init__(self, path: str):
         super().__init__()
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "true")
-        self.tokenizer, self.bytes = built(path)
+        self.tokenizer = built(path)
         self.normalise = self.tokenizer.normalizer.normalize_str
         self.tokenizer.normalizer = normalizers.Sequence([])  # words arrive normalised
         self.other = SentencePieceProcessor(model_file=path)
         self.prefixed = self.normalise("a") != "a"
+        self.differing: set[str] = set()  # words to which the two libraries give other ids
 
     def learn(self, words: set[str]) -> None:
-        if len(self) + len(words) > MAX_WORDS:
-            self.clear()
+        make_room(self, MAX_WORDS)
+        self.differing = {w for w in self.differing if w in self}
         new = [*words.difference(self)]
-        plain = [w.replace(SPACE, " ")[self.prefixed:] for w in new]
-        for word, ours, theirs in zip(new, self.tokenizer.encode_batch_fast(new), self.other.encode(plain)):
-            # A lone mark is what is left of a last space; the other library gives an empty text no ids.
-            same = ours.ids == (theirs or [self.other.piece_to_id(word)])
-            self[word] = np.array(ours.ids, "<i4").tobytes(), same
+        for start in range(0, len(new), AT_ONCE):
+            some = new[start:start + AT_ONCE]
+            plain = [w.replace(SPACE, " ")[self.prefixed:] for w in some]
+            for word, ours, theirs in zip(some, self.tokenizer.encode_batch_fast(some), self.other.encode(plain)):
+                ids = ours.ids
+                self[word] = array("I", ids).tobytes()
+                # A lone mark is what is left of a last space; the other library gives an empty text no ids.
+                if ids != (theirs or [self.other.piece_to_id(word)]):
+                    self.differing.add(word)
 
 
 def encoded(docs: DataFrame, path: str) -> DataFrame:
@@ -124,16 +143,14 @@ def encoded(docs: DataFrame, path: str) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = worker_model(Words, path)
-        for whole in batches:
-            for batch in (whole.slice(i, TEXTS) for i in range(0, whole.num_rows, TEXTS)):
-                texts = [split(words.normalise(t)) if t else [] for t in batch.column("text").to_pylist()]
-                words.learn(set(chain.from_iterable(texts)))
-                found = [[words[w] for w in text] for text in texts]
-                ids = [b"".join([i for i, _ in text]) for text in found]
-                ends = np.cumsum([0, *(len(i) // 4 for i in ids)], dtype=np.int32)
-                lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(ids), "<i4")))
-                same = pa.array([all(s for _, s in text) for text in found], pa.bool_())
-                yield pa.RecordBatch.from_arrays([*batch.columns, lists.cast(arrow.field("ids").type), same], schema=arrow)
+        for batch in few_rows(batches, TEXTS):
+            texts = [split(words.normalise(t)) if t else [] for t in batch.column("text").to_pylist()]
+            words.learn(set(chain.from_iterable(texts)))
+            ids = [b"".join(map(words.__getitem__, text)) for text in texts]
+            ends = np.cumsum([0, *(len(i) // 4 for i in ids)], dtype=np.int32)
+            lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(ids), "<i4")))
+            same = pa.array([words.differing.isdisjoint(text) for text in texts], pa.bool_())
+            yield pa.RecordBatch.from_arrays([*batch.columns, lists.cast(arrow.field("ids").type), same], schema=arrow)
 
     return docs.mapInArrow(run, schema)
 
@@ -145,12 +162,12 @@ def decoded(tokens: DataFrame, path: str) -> DataFrame:
     arrow = to_arrow_schema(schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = worker_model(Words, path)
-        for batch in batches:
+        pieces, before = worker_model(piece_bytes, path)
+        for batch in few_rows(batches):
             texts = []
             for ids in batch.column("ids"):
-                text = b"".join(map(words.bytes.__getitem__, ids.values.to_numpy().tolist())) if ids.is_valid else b""
-                texts.append(text[words.prefixed:].decode("utf-8", "replace"))
+                text = b"".join(map(pieces.__getitem__, ids.values.to_numpy().tolist())) if ids.is_valid else b""
+                texts.append(text[before:].decode("utf-8", "replace"))
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], schema=arrow)
 
     return tokens.mapInArrow(run, schema)
