@@ -1,10 +1,10 @@
 """SentencePiece encoding and decoding on the ``tokenizers`` library.
 
 The model file is read as the protocol buffer it is; its pieces, scores,
-normaliser and byte pieces build an equal tokenizer. Where no piece holds a
-space mark after another letter, a text's ids are those of its words one after
-the other: each worker encodes a word once, in multithreaded batches, and
-checks its ids against the ``sentencepiece`` library.
+normaliser and byte pieces build an equal tokenizer. A text is cut into words,
+signs and line breaks where no piece of the model reaches across, so its ids are
+theirs one after the other: each worker encodes a word once, in multithreaded
+batches, and checks its ids against the ``sentencepiece`` library.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ import os
 import re
 import struct
 from array import array
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import chain
 
 import numpy as np
@@ -29,8 +29,14 @@ from eventide.llm.common import documents, few_rows, worker_model
 from eventide.llm.word_bpe import make_room
 
 SPACE = "▁"  # stands for a space in pieces
-UNKNOWN, BYTE, UNIGRAM = 2, 6, 1  # piece types and the model type of the file format
-MAX_WORDS = 250_000  # cached per Python worker
+LETTERS = "A-Za-z\u00c0-\u024f"
+#: Ways to cut a text into units, finest first; a model's pieces decide which one is safe.
+CUTS = [re.compile(f"{SPACE}*[{LETTERS}]+|{SPACE}*[^{LETTERS}{SPACE}\n]+|{SPACE}+|\n"),
+        re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")]
+NORMAL, UNKNOWN, BYTE, UNIGRAM = 1, 2, 6, 1  # piece types and the model type of the file format
+#: Added to a model file: normaliser settings 3 (a space before each text) and 4 (no extra spaces) are off.
+KEEP_SPACES = bytes([3 << 3 | 2, 4, 3 << 3, 0, 4 << 3, 0])
+MAX_WORDS = 400_000  # cached per Python worker
 TEXTS, AT_ONCE = 256, 8192  # texts and new words encoded together
 
 
@@ -73,8 +79,6 @@ def built(path: str) -> Tokenizer:
     """The tokenizer equal to a SentencePiece model."""
     pieces, trainer, rules = model_parts(path)
     names = [p[1].decode() for p in pieces]
-    if any(re.search(f"[^{SPACE}]{SPACE}", n) for n in names):
-        raise ValueError(f"{path} has pieces of more than one word")
     unknown = next(i for i, p in enumerate(pieces) if p[3] == UNKNOWN)
     fallback = any(p[3] == BYTE for p in pieces)
     if trainer.get(3, UNIGRAM) == UNIGRAM:
@@ -103,31 +107,48 @@ def piece_bytes(path: str) -> tuple[list[bytes], int]:
             for p in pieces], int(bool(rules[3]))
 
 
+def units(pieces: list[str]) -> Callable[[str], list[str]]:
+    """The finest way to cut texts that leaves all ``pieces`` whole."""
+    for cut in CUTS:
+        if all(len(cut.findall(p)) <= 1 for p in pieces):
+            return cut.findall
+    raise ValueError("the model has pieces of more than one word")
+
+
 class Words(dict):
     """normalised word with its space marks -> its ids, 4 bytes each"""
 
     def __init__(self, path: str):
         super().__init__()
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "true")
-        self.tokenizer = built(path)
-        self.normalise = self.tokenizer.normalizer.normalize_str
+        self.tokenizer, self.normaliser = built(path), None
+        pieces, _, rules = model_parts(path)
+        self.units = units([p[1].decode() for p in pieces if p[3] == NORMAL])
+        if rules.get(2) or rules[4]:
+            self.normaliser = self.tokenizer.normalizer
+        self.before = SPACE * bool(rules[3])
         self.tokenizer.normalizer = normalizers.Sequence([])  # words arrive normalised
-        self.other = SentencePieceProcessor(model_file=path)
-        self.prefixed = self.normalise("a") != "a"
+        with open(path, "rb") as file:
+            self.other = SentencePieceProcessor(model_proto=file.read() + KEEP_SPACES)
         self.differing: set[str] = set()  # words to which the two libraries give other ids
 
+    def split(self, text: str) -> list[str]:
+        """The normalised words and line breaks of a text."""
+        if not text:
+            return []
+        return self.units(self.normaliser.normalize_str(text) if self.normaliser else self.before + text.replace(" ", SPACE))
+
     def learn(self, words: set[str]) -> None:
         make_room(self, MAX_WORDS)
         self.differing = {w for w in self.differing if w in self}
         new = [*words.difference(self)]
         for start in range(0, len(new), AT_ONCE):
             some = new[start:start + AT_ONCE]
-            plain = [w.replace(SPACE, " ")[self.prefixed:] for w in some]
-            for word, ours, theirs in zip(some, self.tokenizer.encode_batch_fast(some), self.other.encode(plain)):
+            checked = self.other.encode([w.replace(SPACE, " ") for w in some])
+            for word, ours, theirs in zip(some, self.tokenizer.encode_batch_fast(some), checked):
                 ids = ours.ids
                 self[word] = array("I", ids).tobytes()
-                # A lone mark is what is left of a last space; the other library gives an empty text no ids.
-                if ids != (theirs or [self.other.piece_to_id(word)]):
+                if ids != theirs:
                     self.differing.add(word)
 
 
@@ -139,12 +160,11 @@ def encoded(docs: DataFrame, path: str) -> DataFrame:
     docs = docs.drop("ids", "parity")
     schema = StructType([*docs.schema.fields]).add("ids", ArrayType(IntegerType())).add("parity", "boolean")
     arrow = to_arrow_schema(schema)
-    split = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+").findall
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = worker_model(Words, path)
         for batch in few_rows(batches, TEXTS):
-            texts = [split(words.normalise(t)) if t else [] for t in batch.column("text").to_pylist()]
+            texts = [words.split(t) for t in batch.column("text").to_pylist()]
             words.learn(set(chain.from_iterable(texts)))
             ids = [b"".join(map(words.__getitem__, text)) for text in texts]
             ends = np.cumsum([0, *(len(i) // 4 for i in ids)], dtype=np.int32)
