@@ -10,6 +10,7 @@ from collections import Counter
 import numpy as np
 import pytest
 import xxhash
+from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from eventide.llm import multiset_hash, packing, passages, quality, repeats, sentencepiece_ids, sharding, simhash, topk, warc
@@ -88,6 +89,19 @@ def test_sentencepiece_round_trip(docs, empty):
     assert sentencepiece_ids.encoded(empty, path).count() == 0
 
 
+def test_units_of_texts_give_the_ids_of_the_library():
+    path = tokenizer("piece_bpe_32k.model")
+    ours, theirs = sentencepiece_ids.Words(path), SentencePieceProcessor(model_file=path)
+    parts = ["a", "the", "ing", "é", "☃", "𝔘", "▁", " ", "   ", "\n", "\t", "\r", "\x00", ".", ",", "_", "_{", "²", "1", "</s>"]
+    pick = random.Random(3)
+    for _ in range(3000):
+        text = "".join(pick.choices(parts, k=pick.randint(0, 12)))
+        units = ours.split(text)
+        ours.learn(set(units))
+        assert np.frombuffer(b"".join(ours[u] for u in units), "<i4").tolist() == theirs.encode(text), repr(text)
+    assert not ours.differing
+
+
 def test_shards_have_equal_rows_and_mixture(docs, empty, spark):
     rows = spark.createDataFrame([(i % 90, "big" if i % 3 else f"s{i % 9}") for i in range(900)], "doc_id BIGINT, source STRING")
     placed = sharding.interleaved_shards(rows, "source", "doc_id", 8).collect()
@@ -172,6 +186,13 @@ def test_repeated_strings_equal_brute_force(spark, empty):
     assert repeats.without_repeats(empty).count() == 0
 
 
+def test_kept_text_has_no_half_characters(spark):
+    shared = "abcdefghijklmnopqrstuvwxyz"  # the last byte of both letters before it is shared too
+    docs = spark.createDataFrame([(1, "xé" + shared), (2, "yĩ" + shared), (3, None)], "doc_id BIGINT, text STRING")
+    kept = repeats.without_repeats(docs, 20, as_text=True).select("doc_id", "kept", "n_removed").collect()
+    assert sorted(map(tuple, kept)) == [(1, "x", 27), (2, "y", 27), (3, "", 0)]
+
+
 def test_passages_that_nearly_repeat_are_found(docs, empty):
     found = passages.near_duplicate_passages(docs).collect()
     pair = next(r for r in found if (r["doc_id"], r["other_id"]) == (8, 7))
