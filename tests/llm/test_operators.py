@@ -201,6 +201,28 @@ def test_passages_that_nearly_repeat_are_found(docs, empty):
     assert passages.near_duplicate_passages(empty).count() == 0
 
 
+def test_each_passage_of_a_stretch_is_found(spark):
+    one, two = words(60), words(60)
+    texts = [f"{words(30)} {one} {words(12)} {two} {words(9)}", f"{one} {words(12)} {two}"]
+    rows = spark.createDataFrame([*enumerate(texts)], "doc_id BIGINT, text STRING")
+    found = passages.near_duplicate_passages(rows).collect()
+    assert sorted((r["start_word"], r["stop_word"], r["other_start_word"], r["other_stop_word"]) for r in found) == [
+        (0, 60, 30, 90), (72, 132, 102, 162)]
+
+
+def test_longest_passages_equal_brute_force():
+    pick = np.random.default_rng(4)
+    for _ in range(20):
+        one = np.arange(120)
+        two = np.where(pick.random(120) < pick.choice([0.02, 0.1, 0.2]), one + 1000, one)
+        two[60:65] += 5000
+        same = np.r_[0, np.cumsum(one == two)]
+        good = [(a, b) for a in range(120) for b in range(a + 36, 120) if one[a] == two[a] and one[b] == two[b]
+                and (c := same[b + 1] - same[a]) / (2 * (b - a + 1) - c) >= 0.8]
+        longest = {(a, b) for a, b in good if not any((c, d) != (a, b) and c <= a and b <= d for c, d in good)}
+        assert {f[:2] for f in passages.alike_passages(one, two, np.array([0]))} == longest
+
+
 def test_fingerprints_add_up_and_ignore_order(spark):
     lines = [words(5) + ".\n" for _ in range(40)]
     rows = [("all", "".join(lines)), ("turned", "".join(lines[::-1])), ("most", "".join(lines[1:])), ("one", lines[0]), ("other", words(300))]
