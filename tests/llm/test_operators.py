@@ -210,6 +210,16 @@ def test_each_passage_of_a_stretch_is_found(spark):
         (0, 60, 30, 90), (72, 132, 102, 162)]
 
 
+def test_sharers_of_a_part_do_not_keep_copies_apart(spark):
+    for _ in range(3):
+        whole = words(60).split()
+        parts = [whole] + [whole[:30], whole[30:]] * 4 + [whole]
+        texts = [f"{words(40)} {' '.join(part)} {words(40)}" for part in parts]
+        rows = spark.createDataFrame([*enumerate(texts)], "doc_id BIGINT, text STRING")
+        found = passages.near_duplicate_passages(rows).collect()
+        assert [(r["doc_id"], r["other_id"], r["start_word"], r["stop_word"]) for r in found] == [(9, 0, 40, 100)]
+
+
 def test_longest_passages_equal_brute_force():
     pick = np.random.default_rng(4)
     for _ in range(20):
