@@ -28,7 +28,8 @@ FOUND = "dims int, query_row long, query_id long, vec_id long, score long"
 def coordinate_range(unit: np.ndarray, axis: int, cosine: float) -> tuple[float, float]:
     """Where a unit vector within ``cosine`` of ``unit`` can lie on ``axis``."""
     reach = np.sqrt(max(0.0, 1 - cosine ** 2) * max(0.0, 1 - unit[axis] ** 2))
-    return unit[axis] * cosine - reach, (1.0 if unit[axis] >= cosine else unit[axis] * cosine + reach)
+    return (-1.0 if unit[axis] <= -cosine else unit[axis] * cosine - reach,
+            1.0 if unit[axis] >= cosine else unit[axis] * cosine + reach)
 
 
 def search(vectors: pd.DataFrame, queries: pd.DataFrame, k: int) -> list[tuple[np.ndarray, np.ndarray]]:

@@ -268,3 +268,18 @@ def test_top_k_equals_brute_force(spark):
             expected += [(i, rank, j, -score) for rank, (score, j) in enumerate(best, 1)]
     assert found == sorted(expected)
     assert topk.top_k(rows.limit(0), "vec_id % 50 = 0", 5).count() == 0
+
+
+def test_top_k_prunes_no_best_result_of_a_negative_direction(spark):
+    rng = np.random.default_rng(2)
+    query = np.array([-90, 20, 20, 20, 20])
+    long = rng.normal(size=(4000, 5))
+    long[:, 0] = -np.abs(long[:, 0])
+    long = np.rint(long / np.linalg.norm(long, axis=1)[:, None] * 1000).astype(int)
+    long = long[long @ query < 0.6 * 1000 * np.linalg.norm(query)]
+    vectors = [query, *long, *(query * n for n in (7, 8, 9))]
+    assert len(long) > topk.BUCKET
+    rows = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id BIGINT, values ARRAY<BIGINT>")
+    best = sorted((-int(query @ v), i) for i, v in enumerate(vectors) if i)[:5]
+    found = topk.top_k(rows, "vec_id = 0", 5).orderBy("rank").collect()
+    assert [(-r["score"], r["vec_id"]) for r in found] == best
