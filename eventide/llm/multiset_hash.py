@@ -13,14 +13,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from eventide.llm.common import documents, with_position
+from eventide.llm.common import documents, with_position, with_row_id
 
 PASSAGE_END = r"(?<=\n)|(?<=[.,;:!?|])(?= )"  # after a line break, or between a mark and a space
 LANE_BITS = 20
 LANES = sum(1 << LANE_BITS * i for i in range(3))  # the lowest bit of each lane
 SEEDS = (0, 1)
 MAX_BROADCAST_ROWS = 500_000  # pairs of ids
-BUCKET_IDS = 2048  # ids per bucket; ids are unique, so this bounds its rows
+BUCKET_IDS = 2048  # ids per bucket; only rows that repeat an id, or have none, can make it larger
 
 
 def passages(text: str) -> Column:
@@ -65,22 +65,22 @@ def likeness(a: str, b: str) -> Column:
 
 
 def next_in_line(docs: DataFrame) -> DataFrame:
-    """Documents in buckets of descending ``doc_id``, each followed by a guest.
+    """Documents in buckets of descending ``doc_id`` and ``row``, each followed by a guest.
 
     The guest is the first document of the next bucket (after the last: of the
     first), so every document meets its successor without a global sort of texts.
     """
     bucketed = docs.withColumn("bucket", F.coalesce(F.floor(F.col("doc_id") / BUCKET_IDS), F.lit(-1 << 62)))
-    heads = bucketed.groupBy("bucket").agg(F.max("doc_id").alias("head"))
+    heads = bucketed.groupBy("bucket").agg(F.max(F.struct("doc_id", "row")).alias("head"))
     line = with_position(heads, [F.desc("bucket")], "place", "fingerprint_buckets")
     hosts = line.select(F.col("bucket").alias("host"), (F.col("place") + 1).alias("next"))
     buckets = line.count()
     guests = (hosts.join(line, F.col("next") % F.lit(buckets) == F.col("place"))
-              .select(F.col("host"), F.col("head").alias("guest_id")))
+              .select(F.col("host"), F.col("head.row").alias("guest_row")))
     if buckets <= MAX_BROADCAST_ROWS:
         guests = F.broadcast(guests)  # else texts are shuffled once more, as for ids with wide gaps
     return bucketed.withColumn("guest", F.lit(False)).unionByName(
-        docs.join(guests, F.col("doc_id").eqNullSafe(F.col("guest_id")))
+        docs.join(guests, F.col("row") == F.col("guest_row"))
         .select(*docs.columns, F.col("host").alias("bucket"), F.lit(True).alias("guest")))
 
 
@@ -88,15 +88,16 @@ def edited_likeness(docs: DataFrame) -> DataFrame:
     """Fingerprint every text and a copy whose second half is the next text's start.
 
     Null texts count as empty. The next document is the one with the next smaller
-    ``doc_id``; after the last comes the first. A single document follows itself.
+    ``doc_id``, or another row with the same one; after the last comes the first. A
+    single document follows itself. Every row gives one row, also where rows repeat.
     """
-    texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    order = Window.partitionBy("bucket").orderBy("guest", F.desc("doc_id"))
+    texts = with_row_id(docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")), "row")
+    order = Window.partitionBy("bucket").orderBy("guest", F.desc("doc_id"), F.desc("row"))
     half = F.floor(F.length("text") / 2).cast("int")
     pairs = next_in_line(texts).withColumn("following", F.lead("text").over(order)).withColumn(
         "edited", F.concat(F.substring("text", F.lit(1), F.length("text") - half), F.substring("following", F.lit(1), half)))
-    keys = ["bucket", "guest", "doc_id", "n_chars", "edited_sha256"]
-    both = pairs.select("bucket", "guest", "doc_id", F.length("text").cast("long").alias("n_chars"),
+    keys = ["bucket", "guest", "doc_id", "row", "n_chars", "edited_sha256"]
+    both = pairs.select("bucket", "guest", "doc_id", "row", F.length("text").cast("long").alias("n_chars"),
                         F.sha2(F.col("edited").cast("binary"), 256).alias("edited_sha256"),
                         F.explode(F.array(F.struct(F.lit(0).alias("edit"), "text"),
                                           F.struct(F.lit(1).alias("edit"), F.col("edited").alias("text")))).alias("v"))

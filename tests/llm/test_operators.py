@@ -254,6 +254,14 @@ def test_edited_copies(docs, empty):
     assert multiset_hash.edited_likeness(empty).count() == 0
 
 
+def test_repeated_rows_have_their_own_fingerprints(spark):
+    text = words(30)
+    rows = [(1, text)] * 3 + [(2, "")] * 2 + [(None, "")] * 2 + [(3, text)]
+    found = multiset_hash.edited_likeness(spark.createDataFrame(rows, "doc_id BIGINT, text STRING")).collect()
+    assert Counter((r["doc_id"], r["n_chars"]) for r in found) == Counter((i, len(t)) for i, t in rows)
+    assert len({r["fingerprint"] for r in found if r["n_chars"]}) == len({r["fingerprint"] for r in found if not r["n_chars"]}) == 1
+
+
 def test_top_k_equals_brute_force(spark):
     rng = np.random.default_rng(1)
     vectors = [(i, (rng.integers(-9, 9, 6) * (1 + i % 4)).tolist()) for i in range(300)] + [(7, [1] * 6), (None, [1] * 6), (400, None)]
