@@ -199,8 +199,8 @@ def whitened_embeddings(spark: SparkSession, tables_dir: str, components: int =
     n = F.lit(model.count).cast("decimal(38,0)")
     apart = F.zip_with("values", F.lit(model.totals), lambda x, total: n * x - total)
     squares = F.aggregate(apart, F.lit(0).cast("decimal(38,0)"), lambda sum_, x: (sum_ + x * x).cast("decimal(38,0)"))
-    rows = whitened(vectors, model).select("vec_id", squares.try_cast("long").alias("deviation"),
-                                           F.posexplode("whitened").alias("place", "whitened"))
+    rows = whitened(vectors, model).withColumn("deviation", squares.try_cast("long")) \
+        .select("vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened"))
     return rows.select("vec_id", (F.col("place") + 1).alias("component"), F.lit(model.count).cast("long").alias("n"),
                        "deviation", "whitened", F.get(F.lit([float(x) for x in model.explained]), "place").alias("explained"),
                        F.lit(model.identity_error).alias("identity_error"))
