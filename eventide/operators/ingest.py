@@ -60,8 +60,9 @@ def bad_lines(parsed: DataFrame) -> DataFrame:
     return parsed.where(~F.col("ok")).select("line_no", "value")
 
 
-def parse_access_lines(lines: DataFrame) -> DataFrame:
-    """Access-log lines to typed requests plus ``ok``.
+def parse_access_lines(lines: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """Access-log lines (``value`` plus id columns, ``line_no`` by default) to
+    typed requests plus ``ok``.
 
     Fields are split at every single space, so a double space makes an empty
     field and tabs do not separate. Kept: field 0 (ip), 2 (user), 3 (time in
@@ -72,7 +73,7 @@ def parse_access_lines(lines: DataFrame) -> DataFrame:
     event_time = access_log_time(F.get(fields, 3))
     ok = (F.size(fields) >= 7) & event_time.isNotNull()
     return lines.select(
-        "line_no", "value",
+        *(["line_no"] if keep is None else keep), "value",
         F.get(fields, 0).alias("ip"), F.get(fields, 2).alias("user_id"),
         event_time.alias("event_time"), F.get(fields, 5).alias("method"),
         F.get(fields, 6).alias("url"), F.coalesce(ok, F.lit(False)).alias("ok"))

@@ -101,6 +101,24 @@ def url_traffic_spikes(spark: SparkSession, base_dir: str, seconds: int = 300, h
                          "requests", "baseline_mean", "baseline_sd")
 
 
+def url_response_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Answered and failed requests and bytes sent per url and UTC hour.
+
+    Status and size are the ninth and tenth field of a line. Without a three-digit
+    status a request was not answered; a size that is no number adds nothing.
+    """
+    parsed = parse_access_lines(read_table(spark, base_dir, ACCESS_LINES)).where("ok")
+    fields = F.split(F.col("value"), " ", -1)
+    status, size = F.get(fields, F.lit(8)), F.get(fields, F.lit(9))
+    answered = F.coalesce(status.rlike(r"^[1-5][0-9]{2}\z"), F.lit(False))
+    sent = F.when(answered & size.rlike(r"^[0-9]{1,12}\z"), size.try_cast("bigint"))
+    return parsed.groupBy("url", hour_start(F.col("event_time")).alias("hour_start")).agg(
+        F.count(F.lit(1)).alias("requests"), F.count_if(answered).alias("answered"),
+        F.count_if(answered & status.startswith("4")).alias("client_errors"),
+        F.count_if(answered & status.startswith("5")).alias("server_errors"),
+        F.coalesce(F.sum(sent), F.lit(0)).alias("bytes_sent"))
+
+
 def user_ip_components(spark: SparkSession, base_dir: str) -> DataFrame:
     """Known users linked through shared client ips, as connected components."""
     reqs = requests(spark, base_dir).where(F.col("user_id") != F.lit("-"))
@@ -180,3 +198,14 @@ SELECT url, make_timestamp(b * 300000000) AS window_start, requests, s1 / 12.0 A
 FROM s
 WHERE requests >= 10 AND requests > s1 / 12.0 + 3 * sqrt(greatest((12 * s2 - s1 * s1) / 144.0, 0))
 """
+
+URL_RESPONSE_REPORT_SQL = f"""
+WITH r AS (SELECT *, string_split(value, ' ') AS p FROM access_lines JOIN ({ACCESS_REQUESTS_SQL}) USING (line_no)),
+s AS (SELECT *, coalesce(regexp_full_match(p[9], '[1-5][0-9]{{2}}'), false) AS answered,
+             CASE WHEN regexp_full_match(p[10], '[0-9]{{1,12}}') THEN CAST(p[10] AS BIGINT) ELSE 0 END AS size FROM r)
+SELECT url, make_timestamp(epoch_us(event_time) // 3600000000 * 3600000000) AS hour_start, count(*) AS requests,
+       count(*) FILTER (answered) AS answered, count(*) FILTER (answered AND p[9][1] = '4') AS client_errors,
+       count(*) FILTER (answered AND p[9][1] = '5') AS server_errors,
+       coalesce(sum(size) FILTER (answered), 0)::BIGINT AS bytes_sent
+FROM s GROUP BY ALL
+"""

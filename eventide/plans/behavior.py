@@ -15,7 +15,7 @@ from eventide.operators import activity, sketches
 from eventide.operators.quality import behavior_issues, distinct_rows
 from eventide.operators.ranking import leaderboard_report, top_n, top_n_global
 from eventide.operators.windows import sliding_counts
-from eventide.sources.tables import BEHAVIOR_LOG, read_table
+from eventide.sources.tables import BEHAVIOR_LOG, SALE_LOG, read_table
 
 WINDOW_SIZE = "60 minutes"
 WINDOW_SLIDE = "5 minutes"
@@ -55,6 +55,11 @@ def item_view_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     return item_counts(behavior_log(spark, base_dir))
 
 
+def item_view_counts_dense(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The same counts over the feed of a flash sale, where every item has many views in each pane."""
+    return item_counts(read_table(spark, base_dir, SALE_LOG))
+
+
 def hot_items(spark: SparkSession, base_dir: str) -> DataFrame:
     """Top 3 items by page views in each sliding hour window."""
     return rank_items(item_counts(behavior_log(spark, base_dir)))
@@ -229,6 +234,8 @@ WHERE contains(behavior, 'pv')
 GROUP BY ALL
 """
 
+ITEM_VIEW_COUNTS_DENSE_SQL = ITEM_VIEW_COUNTS_SQL.replace("behavior_log", "sale_log")
+
 HOT_ITEMS_SQL = f"""
 SELECT window_end_ms, item_id, view_count,
        row_number() OVER (PARTITION BY window_end_ms ORDER BY view_count DESC, item_id) AS rank

@@ -29,49 +29,51 @@ from eventide.operators.ranking import leaderboard_report, top_n
 from eventide.operators.windows import sliding_counts
 from eventide.session import new_run_dir, shared_dir
 from eventide.sources.tables import ACCESS_LINES, BEHAVIOR_LINES, BEHAVIOR_RECORDS, read_table
-from eventide.sources.text import read_lines, write_lines
+from eventide.sources.text import PLACE, read_lines, with_line_numbers
 from eventide.sources.topic import DEFAULT_TOPIC, line_records, write_topic
 
 TYPED = "typed"
 QUARANTINE = "quarantine"
 
 
-def _status(ok: str = "ok") -> F.Column:
-    return F.when(F.col(ok), F.lit(TYPED)).otherwise(F.lit(QUARANTINE)).alias("status")
+def land_parsed(parsed: DataFrame, typed_cols: list[str], id_cols: list[str], path: str) -> DataFrame:
+    """Write typed rows and quarantined raw values as one status-partitioned set.
 
-
-def land_parsed(parsed: DataFrame, typed_cols: list[str], id_cols: list[str], path: str) -> None:
-    """Write typed rows and quarantined raw values as one status-partitioned set."""
+    Returns the written rows. Their schema is declared, so that an input
+    without lines, or without good ones, reads back as an empty table.
+    """
     raw = F.when(~F.col("ok"), F.col("value")).alias("value")
-    parsed.select(*id_cols, *typed_cols, raw, _status()).write.mode("overwrite") \
-        .partitionBy("status").parquet(path)
+    status = F.when(F.col("ok"), F.lit(TYPED)).otherwise(F.lit(QUARANTINE)).alias("status")
+    rows = parsed.select(*id_cols, *typed_cols, raw, status)
+    rows.write.partitionBy("status").parquet(path)
+    return parsed.sparkSession.read.schema(rows.schema).parquet(path)
+
 
+def typed_rows(landed: DataFrame, cols: list[str]) -> DataFrame:
+    return landed.where(F.col("status") == TYPED).select(*cols)
 
-def read_landed(spark: SparkSession, path: str, status: str, cols: list[str]) -> DataFrame:
-    return spark.read.parquet(path).where(F.col("status") == status).select(*cols)
+
+def quarantined(landed: DataFrame, cols: list[str]) -> DataFrame:
+    return landed.where(F.col("status") == QUARANTINE).select(*cols)
 
 
 # --- behavior lines -----------------------------------------------------------
 
-def ingest_behavior_lines(spark: SparkSession, lines: DataFrame, out_dir: str) -> str:
-    """Parse ``(line_no, value)`` lines and land typed rows plus quarantine."""
-    path = f"{out_dir}/behavior"
-    land_parsed(parse_behavior_lines(lines), BEHAVIOR_COLUMNS, ["line_no"], path)
-    return path
+def land_behavior_lines(spark: SparkSession, base_dir: str, out_dir: str | None) -> DataFrame:
+    """Parse the raw behavior lines and land typed rows plus quarantine."""
+    out_dir = out_dir or new_run_dir(spark, "behavior_ingest")
+    parsed = parse_behavior_lines(read_table(spark, base_dir, BEHAVIOR_LINES))
+    return land_parsed(parsed, BEHAVIOR_COLUMNS, ["line_no"], f"{out_dir}/behavior")
 
 
 def behavior_ingest(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Typed behavior rows from raw comma-separated lines; bad lines set aside."""
-    out_dir = out_dir or new_run_dir(spark, "behavior_ingest")
-    path = ingest_behavior_lines(spark, read_table(spark, base_dir, BEHAVIOR_LINES), out_dir)
-    return read_landed(spark, path, TYPED, ["line_no", *BEHAVIOR_COLUMNS])
+    return typed_rows(land_behavior_lines(spark, base_dir, out_dir), ["line_no", *BEHAVIOR_COLUMNS])
 
 
 def behavior_bad_lines(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """The quarantine of behavior lines that fail parsing: line number and text."""
-    out_dir = out_dir or new_run_dir(spark, "behavior_ingest")
-    path = ingest_behavior_lines(spark, read_table(spark, base_dir, BEHAVIOR_LINES), out_dir)
-    return read_landed(spark, path, QUARANTINE, ["line_no", "value"])
+    return quarantined(land_behavior_lines(spark, base_dir, out_dir), ["line_no", "value"])
 
 
 def behavior_daily_table(spark: SparkSession, base_dir: str, table_dir: str | None = None) -> DataFrame:
@@ -85,87 +87,81 @@ def behavior_daily_table(spark: SparkSession, base_dir: str, table_dir: str | No
     if table_dir is None:
         source_key = hashlib.sha1(base_dir.encode()).hexdigest()[:12]
         table_dir = f"{shared_dir(spark)}/behavior_daily/{source_key}"
-    parsed = parse_behavior_lines(read_table(spark, base_dir, BEHAVIOR_LINES))
-    staged = f"{table_dir}/_staging"
-    land_parsed(parsed, BEHAVIOR_COLUMNS, ["line_no"], staged)
-    typed = read_landed(spark, staged, TYPED, ["line_no", *BEHAVIOR_COLUMNS]).withColumn(
-        "event_date", utc_date(F.col("event_time")))
-    (spark.read.parquet(staged).where(F.col("status") == QUARANTINE).select("line_no", "value")
-     .write.mode("overwrite").parquet(f"{table_dir}/_quarantine"))
-    (typed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    landed = land_behavior_lines(spark, base_dir, None)
+    quarantined(landed, ["line_no", "value"]).write.mode("overwrite").parquet(f"{table_dir}/_quarantine")
+    typed = typed_rows(landed, ["line_no", *BEHAVIOR_COLUMNS]).withColumn("event_date", utc_date(F.col("event_time")))
+    # Each date goes to few tasks, and so into few files; a large date is split.
+    (typed.hint("rebalance", "event_date").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("event_date").parquet(f"{table_dir}/data"))
     dates = typed.select("event_date").distinct()
-    table = spark.read.parquet(f"{table_dir}/data")
+    table = spark.read.schema(typed.schema).parquet(f"{table_dir}/data")
     return (table.join(dates, "event_date", "left_semi")
             .groupBy("event_date").agg(F.count(F.lit(1)).alias("rows")))
 
 
-def text_lines_scan(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write behavior lines as text files in line order and scan them back."""
-    out_dir = out_dir or new_run_dir(spark, "text_lines_scan")
-    write_lines(read_table(spark, base_dir, BEHAVIOR_LINES), f"{out_dir}/lines", order_col="line_no")
-    return read_lines(spark, f"{out_dir}/lines")
-
-
 def hot_items_from_text(spark: SparkSession, text_path: str, out_dir: str, n: int = 3) -> DataFrame:
     """Batch hot items from behavior text files.
 
-    Lines are parsed and validated; bad lines are quarantined with their file
-    and text. Page views are counted per item in 60-minute windows sliding
-    every 5 minutes and the top n per window are written as a table, along
-    with one leaderboard report block per window. Returns the ranked table.
+    Lines are parsed and validated; bad ones go to ``quarantine`` with their
+    file, line number and text. Page views are counted per item in 60-minute
+    windows sliding every 5 minutes and the top n per window are written as a
+    table, along with one leaderboard report block per window. Returns the
+    ranked table.
     """
-    parsed = parse_behavior_lines(read_lines(spark, text_path, with_file=True), keep=["file_path"])
-    land_parsed(parsed, BEHAVIOR_COLUMNS, ["file_path"], f"{out_dir}/parsed")
-    typed = read_landed(spark, f"{out_dir}/parsed", TYPED, BEHAVIOR_COLUMNS)
+    parsed = parse_behavior_lines(read_lines(spark, text_path, with_place=True), keep=PLACE)
+    typed = land_text_lines(parsed, BEHAVIOR_COLUMNS, out_dir)
     views = typed.where(page_view_filter_condition(F.col("behavior")))
     counts = sliding_counts(views.select("item_id", "event_time"), ["item_id"])
     ranked = top_n(counts, ["window_end_ms"], [F.desc("view_count"), F.asc("item_id")], n).select(
         "window_end_ms", "item_id", "view_count", "rank")
-    ranked.write.mode("overwrite").parquet(f"{out_dir}/hot_items")
-    result = spark.read.parquet(f"{out_dir}/hot_items")
-    leaderboard_report(result, "item_id").write.mode("overwrite").parquet(f"{out_dir}/reports")
+    ranked.write.parquet(f"{out_dir}/hot_items")
+    result = spark.read.schema(ranked.schema).parquet(f"{out_dir}/hot_items")
+    leaderboard_report(result, "item_id").write.parquet(f"{out_dir}/reports")
     return result
 
 
-def hot_items_from_files(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Land behavior lines as text files, then run the batch hot-items job on them."""
-    out_dir = out_dir or new_run_dir(spark, "hot_items_from_files")
-    write_lines(read_table(spark, base_dir, BEHAVIOR_LINES), f"{out_dir}/input", order_col="line_no")
-    return hot_items_from_text(spark, f"{out_dir}/input", out_dir)
+def land_text_lines(parsed: DataFrame, typed_cols: list[str], out_dir: str) -> DataFrame:
+    """Land lines parsed from text files under ``out_dir``; returns the typed rows.
+
+    ``quarantine`` gets the bad lines with their file and line number.
+    """
+    landed = land_parsed(parsed, typed_cols, PLACE, f"{out_dir}/parsed")
+    bad = with_line_numbers(quarantined(landed, [*PLACE, "value"]), landed)
+    bad.select("file_path", "line_no", "value").write.parquet(f"{out_dir}/quarantine")
+    return typed_rows(landed, typed_cols)
 
 
 # --- access log -------------------------------------------------------------
 
-def ingest_access_lines(spark: SparkSession, lines: DataFrame, out_dir: str) -> str:
-    path = f"{out_dir}/access"
-    land_parsed(parse_access_lines(lines), ACCESS_COLUMNS, ["line_no"], path)
-    return path
+def land_access_lines(spark: SparkSession, base_dir: str, out_dir: str | None) -> DataFrame:
+    """Parse the raw access-log lines and land typed rows plus quarantine."""
+    out_dir = out_dir or new_run_dir(spark, "access_log_ingest")
+    parsed = parse_access_lines(read_table(spark, base_dir, ACCESS_LINES))
+    return land_parsed(parsed, ACCESS_COLUMNS, ["line_no"], f"{out_dir}/access")
 
 
 def access_log_ingest(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Typed requests from raw access-log lines; bad lines set aside."""
-    out_dir = out_dir or new_run_dir(spark, "access_log_ingest")
-    path = ingest_access_lines(spark, read_table(spark, base_dir, ACCESS_LINES), out_dir)
-    return read_landed(spark, path, TYPED, ["line_no", *ACCESS_COLUMNS])
+    return typed_rows(land_access_lines(spark, base_dir, out_dir), ["line_no", *ACCESS_COLUMNS])
 
 
 def access_log_bad_lines(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """The quarantine of access-log lines that fail parsing."""
-    out_dir = out_dir or new_run_dir(spark, "access_log_ingest")
-    path = ingest_access_lines(spark, read_table(spark, base_dir, ACCESS_LINES), out_dir)
-    return read_landed(spark, path, QUARANTINE, ["line_no", "value"])
+    return quarantined(land_access_lines(spark, base_dir, out_dir), ["line_no", "value"])
 
 
-def url_traffic(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Batch url traffic: land and parse access lines, count requests per url
-    in 10-minute windows sliding every 5 seconds, write the counts table."""
-    out_dir = out_dir or new_run_dir(spark, "url_traffic")
-    path = ingest_access_lines(spark, read_table(spark, base_dir, ACCESS_LINES), out_dir)
-    reqs = read_landed(spark, path, TYPED, ["url", "event_time"])
-    counts = sliding_counts(reqs, ["url"], size="10 minutes", slide="5 seconds")
-    counts.write.mode("overwrite").parquet(f"{out_dir}/url_counts")
-    return spark.read.parquet(f"{out_dir}/url_counts")
+def url_traffic_from_text(spark: SparkSession, text_path: str, out_dir: str) -> DataFrame:
+    """Batch url traffic from access-log text files.
+
+    Counts requests per url in 10-minute windows sliding every 5 seconds and
+    writes them as a table, which is returned. Bad lines go to ``quarantine``
+    with their file, line number and text.
+    """
+    parsed = parse_access_lines(read_lines(spark, text_path, with_place=True), keep=PLACE)
+    requests = land_text_lines(parsed, ACCESS_COLUMNS, out_dir).select("url", "event_time")
+    counts = sliding_counts(requests, ["url"], size="10 minutes", slide="5 seconds")
+    counts.write.parquet(f"{out_dir}/url_counts")
+    return spark.read.schema(counts.schema).parquet(f"{out_dir}/url_counts")
 
 
 # --- topic records ------------------------------------------------------------
@@ -174,9 +170,13 @@ def records(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, BEHAVIOR_RECORDS)
 
 
-def behavior_records_decode(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Typed behavior rows from topic records, keyed by partition and offset."""
-    return good_records(decode_records(records(spark, base_dir)))
+def behavior_records_decode(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Typed behavior rows from topic records; unusable records are set aside
+    with their partition, offset and raw value."""
+    out_dir = out_dir or new_run_dir(spark, "behavior_records_decode")
+    landed = land_parsed(decode_records(records(spark, base_dir)), BEHAVIOR_COLUMNS, ["partition", "offset"],
+                         f"{out_dir}/records")
+    return typed_rows(landed, ["partition", "offset", *BEHAVIOR_COLUMNS])
 
 
 def unusable_records(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -191,7 +191,7 @@ def topic_offset_ranges(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def late_records(spark: SparkSession, base_dir: str, delay_seconds: int = 1) -> DataFrame:
     """Usable records trailing their partition's highest earlier event time by more than the delay."""
-    usable = behavior_records_decode(spark, base_dir).withColumn("t_us", F.unix_micros("event_time"))
+    usable = good_records(decode_records(records(spark, base_dir))).withColumn("t_us", F.unix_micros("event_time"))
     scanned = prior_max(usable, ["partition"], "offset", "t_us", "prior_us")
     late = scanned.where(F.col("t_us") < F.col("prior_us") - F.lit(delay_seconds * 1_000_000))
     return late.select("partition", "offset", "event_time",
@@ -244,17 +244,6 @@ SELECT CAST(make_timestamp(sec // 86400 * 86400000000) AS DATE) AS event_date, c
 FROM ({PARSED_BEHAVIOR_LINES_SQL}) x WHERE ok GROUP BY ALL
 """
 
-HOT_ITEMS_FROM_FILES_SQL = f"""
-SELECT window_end_ms, item_id, view_count,
-       row_number() OVER (PARTITION BY window_end_ms ORDER BY view_count DESC, item_id) AS rank
-FROM (SELECT item_id, (sec // 300 + i) * 300000 AS window_end_ms, count(*) AS view_count
-      FROM ({PARSED_BEHAVIOR_LINES_SQL}) x, range(1, 13) t(i)
-      WHERE ok AND contains(behavior, 'pv') GROUP BY ALL)
-QUALIFY rank <= 3
-"""
-
-TEXT_LINES_SCAN_SQL = r"SELECT regexp_replace(value, '\r$', '') AS value FROM behavior_lines"
-
 DECODED_RECORDS_SQL = _behavior_parse_sql(
     "behavior_records", "partition, \"offset\"",
     "CASE WHEN value IS NOT NULL AND TRY(decode(value)) IS NOT NULL THEN decode(value) END")

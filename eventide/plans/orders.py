@@ -31,9 +31,13 @@ def typed_order_events(spark: SparkSession, base_dir: str) -> DataFrame:
     return good_order_events(type_order_events(raw_order_events(spark, base_dir)))
 
 
-def order_events_typed(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Typed order events; events with unusable times are left out."""
-    return typed_order_events(spark, base_dir)
+def order_events_typed(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Typed order events; those with unusable times are set aside under
+    ``out_dir`` with their seq and raw text."""
+    out_dir = out_dir or new_run_dir(spark, "order_events_typed")
+    typed = type_order_events(raw_order_events(spark, base_dir))
+    bad_order_events(typed).write.parquet(f"{out_dir}/unusable_events")
+    return good_order_events(typed)
 
 
 def unusable_order_events(spark: SparkSession, base_dir: str) -> DataFrame:

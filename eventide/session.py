@@ -81,3 +81,9 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists in the file system that Spark resolves it to."""
     target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     return target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(target)
+
+
+def remove_made(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the calling job made itself in this run."""
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(target, True)

@@ -12,6 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 BEHAVIOR_LOG = "behavior_log"
+SALE_LOG = "sale_log"
 BEHAVIOR_LINES = "behavior_lines"
 BEHAVIOR_RECORDS = "behavior_records"
 ACCESS_LINES = "access_lines"

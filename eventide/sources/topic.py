@@ -19,31 +19,40 @@ from pyspark.sql import functions as F
 DEFAULT_TOPIC = "hotitems"
 
 
-def read_topic_stream(spark: SparkSession, bootstrap_servers: str, topic: str = DEFAULT_TOPIC,
-                      starting_offsets: str = "latest", group_id: str | None = None) -> DataFrame:
-    """Subscribe to ``topic`` as a stream of records.
+def subscription(bootstrap_servers: str, topic: str = DEFAULT_TOPIC, starting_offsets: str = "latest",
+                 group_id: str | None = None, max_records: int | None = None) -> dict[str, str]:
+    """The source options that subscribe to ``topic``.
 
-    A new query starts at ``starting_offsets`` (the log end by default); a
-    restarted query continues from the offsets in its checkpoint.
+    A new query starts at ``starting_offsets``: ``latest``, ``earliest``, or JSON
+    with an offset per partition. A restarted query continues from the offsets in
+    its checkpoint instead. ``max_records`` bounds a micro-batch.
     """
-    reader = (spark.readStream.format("kafka")
-              .option("kafka.bootstrap.servers", bootstrap_servers)
-              .option("subscribe", topic)
-              .option("startingOffsets", starting_offsets)
-              .option("failOnDataLoss", "true"))
+    options = {"kafka.bootstrap.servers": bootstrap_servers, "subscribe": topic,
+               "startingOffsets": starting_offsets, "failOnDataLoss": "true"}
     if group_id:
-        reader = reader.option("kafka.group.id", group_id)
-    return reader.load()
-
-
-def read_topic(spark: SparkSession, bootstrap_servers: str, topic: str = DEFAULT_TOPIC) -> DataFrame:
-    """Everything currently in ``topic``, as a batch of records."""
-    return (spark.read.format("kafka")
-            .option("kafka.bootstrap.servers", bootstrap_servers)
-            .option("subscribe", topic)
-            .option("startingOffsets", "earliest")
-            .option("endingOffsets", "latest")
-            .load())
+        options["kafka.group.id"] = group_id
+    if max_records:
+        options["maxOffsetsPerTrigger"] = str(max_records)
+    return options
+
+
+def read_topic_stream(spark: SparkSession, bootstrap_servers: str, topic: str = DEFAULT_TOPIC,
+                      **options) -> DataFrame:
+    """Subscribe to ``topic`` as a stream of records (see ``subscription``)."""
+    return spark.readStream.format("kafka").options(**subscription(bootstrap_servers, topic, **options)).load()
+
+
+def read_folder_stream(spark: SparkSession, folder: str, max_files: int | None = None) -> DataFrame:
+    """Text files that appear in ``folder`` as a stream of records, one per line.
+
+    They stand in for a topic: same columns where a file has them, with null
+    partition and offset.
+    """
+    reader = spark.readStream
+    if max_files:
+        reader = reader.option("maxFilesPerTrigger", str(max_files))
+    return reader.text(folder).select(F.encode("value", "UTF-8").alias("value"),
+                                      F.lit(None).cast("int").alias("partition"), F.lit(None).cast("bigint").alias("offset"))
 
 
 def line_records(lines: DataFrame, topic: str = DEFAULT_TOPIC) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Streaming landing of topic records and the streaming hot-items job.
+"""Streaming landing of topic records, typed or set aside.
 
 Records (Kafka source schema) are decoded as in batch: usable records become
 typed behavior rows keyed by (partition, offset); the rest go to a
@@ -11,19 +11,20 @@ duplicates records.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql.streaming import StreamingQuery
 
 from eventide.operators.ingest import bad_records, decode_records, good_records
-from eventide.operators.ranking import leaderboard_report
 from eventide.streaming.sinks import start_routed
-from eventide.streaming.windows import best_per_window, item_view_counts
+from eventide.streaming.windows import item_view_counts
 
 
 def start_record_landing(records: DataFrame, table_path: str, quarantine_path: str,
-                         checkpoint: str, name: str | None = None):
+                         checkpoint: str, name: str | None = None,
+                         trigger: dict | None = None) -> StreamingQuery:
     """Append typed rows to ``table_path`` and unusable records to the quarantine."""
     decoded = decode_records(records)
     return start_routed(decoded, {table_path: good_records, quarantine_path: bad_records},
-                        checkpoint, name)
+                        checkpoint, name, trigger)
 
 
 def item_counts_from_records(records: DataFrame, delay: str = "1 millisecond") -> DataFrame:
@@ -33,19 +34,3 @@ def item_counts_from_records(records: DataFrame, delay: str = "1 millisecond") -
     watermark, page view or not.
     """
     return item_view_counts(good_records(decode_records(records)), delay=delay)
-
-
-def start_hot_items_job(records: DataFrame, ranked_path: str, reports_path: str,
-                        quarantine_path: str, checkpoint: str, n: int = 3):
-    """Run the streaming hot-items job with its three outputs.
-
-    Returns the two started queries: the ranking (which also writes one
-    report block per closed window) and the quarantine of unusable records.
-    """
-    main = start_routed(item_counts_from_records(records), {
-        ranked_path: lambda b: best_per_window(b, "item_id", n),
-        reports_path: lambda b: leaderboard_report(best_per_window(b, "item_id", n), "item_id"),
-    }, f"{checkpoint}/ranked")
-    bad = start_routed(decode_records(records),
-                       {quarantine_path: bad_records}, f"{checkpoint}/quarantine")
-    return main, bad

@@ -1,133 +1,82 @@
 """Streaming create-then-pay matching per order, with event-time timeouts.
 
-The stream is grouped by a hash bucket of ``order_id`` and handled by
-``applyInPandasWithState``. The engine's cost per group and call is far
-above the work of matching a few events, so each group is a bucket of
-orders, not one order. A bucket's state keeps, per order, the events the
-watermark has not reached yet and at most one pending ``create``; an order
-whose create is resolved and that has nothing buffered leaves the state. A
-bucket's state therefore holds only orders active within about the time limit
-plus the watermark delay, not the order history.
-
-Per order:
-
-1. New events at or behind the watermark are dropped (they are late).
-2. Events at or before the watermark are consumed in (time, seq) order: no
-   earlier event can still arrive, because it would be late.
-3. A consumed event resolves the pending create: a ``pay`` less than the
-   limit later is a match, any other event before the deadline breaks it,
-   and an event at or after the deadline means a timeout. A ``create``
-   becomes the new pending one.
-4. A pending create whose deadline the watermark has reached times out even
-   if its order stays silent.
-
-One event-time timer per bucket wakes it when the watermark reaches the
-earliest next buffered event or deadline of its orders; a bucket with no
-active order has its state removed.
-
-Timeouts and matches come out of the same operator with an ``outcome``
-column; ``start_order_alerts`` routes them to two outputs.
+Each micro-batch joins the events that are still open from earlier ones, and the
+batch matcher (``eventide.operators.sequences``) finds every create's next event.
+All work is Spark SQL: a large backlog spills instead of filling a worker, and a
+busy order is sorted in many small groups.
+
+The watermark trails the highest event time seen. An event at or behind it on
+arrival is dropped. A create is decided once its next event is at or behind the
+watermark, because no earlier one can still arrive, or once the watermark has
+reached its deadline. What stays open is written for the next micro-batch: undecided
+creates and events ahead of the watermark. Orders with nothing pending leave no trace.
+
+Micro-batch ``b`` reads what ``b - 1`` left and writes only folders of its own, so one
+that is repeated after a failure gives the same result again and nothing is lost
+or counted twice.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
+from pyspark.sql.streaming import StreamingQuery
 
 from eventide.functions.columns import epoch_ms
-from eventide.streaming.sinks import start_routed
-
-OUTPUT_SCHEMA = "order_id STRING, seq BIGINT, start_ms BIGINT, deadline_ms BIGINT, outcome STRING"
-STATE_SCHEMA = "orders STRING"
-BUCKETS = 4096
-
-
-def order_matcher(limit_ms: int, first: str = "create", then: str = "pay"):
-    """The per-bucket state function; a closure so it ships by value."""
-    import json
-
-    import pandas as pd
-
-    def step(order_id, pending_seq, pending_ms, events, watermark, out):
-        """Consume one order's events up to the watermark; return its new state."""
-        events.sort(key=lambda e: (e[0], e[1]))
-        keep = []
-        for t_ms, seq, kind in events:
-            if t_ms > watermark:
-                keep.append([t_ms, seq, kind])
-                continue
-            if pending_seq is not None:
-                deadline = pending_ms + limit_ms
-                if t_ms >= deadline:
-                    out.append((order_id, pending_seq, pending_ms, deadline, "timeout"))
-                elif kind == then:
-                    out.append((order_id, pending_seq, pending_ms, deadline, "matched"))
-                pending_seq, pending_ms = None, None
-            if kind == first:
-                pending_seq, pending_ms = seq, t_ms
-        if pending_seq is not None and watermark >= pending_ms + limit_ms:
-            out.append((order_id, pending_seq, pending_ms, pending_ms + limit_ms, "timeout"))
-            pending_seq, pending_ms = None, None
-        return pending_seq, pending_ms, keep
-
-    def match(key, batches, state):
-        active = json.loads(state.get[0]) if state.exists else {}
-        watermark = state.getCurrentWatermarkMs()
-        for pdf in batches:
-            fresh = pdf[pdf["t_ms"] > watermark] if watermark > 0 else pdf  # 0: no watermark yet
-            arrived = zip(fresh["order_id"].tolist(), fresh["t_ms"].to_numpy().tolist(),
-                          fresh["seq"].to_numpy().tolist(), fresh["event_type"].tolist())
-            for order_id, t_ms, seq, kind in arrived:
-                active.setdefault(order_id, [None, None, []])[2].append([t_ms, seq, kind])
-        out = []
-        wake = []
-        for order_id in list(active):
-            pending_seq, pending_ms, events = active[order_id]
-            pending_seq, pending_ms, keep = step(order_id, pending_seq, pending_ms, events, watermark, out)
-            if pending_seq is None and not keep:
-                del active[order_id]
-                continue
-            active[order_id] = [pending_seq, pending_ms, keep]
-            if keep:
-                wake.append(keep[0][0])
-            if pending_seq is not None:
-                wake.append(pending_ms + limit_ms)
-        if active:
-            state.update((json.dumps(active),))
-            state.setTimeoutTimestamp(max(min(wake) - 1, watermark))
-        elif state.exists:
-            state.remove()
-        if out:
-            columns = list(zip(*out))
-            yield pd.DataFrame({"order_id": columns[0], "seq": columns[1], "start_ms": columns[2],
-                                "deadline_ms": columns[3], "outcome": columns[4]})
-
-    return match
-
-
-def order_outcomes_stream(events: DataFrame, limit_seconds: int = 5,
-                          delay: str = "1 millisecond", buckets: int = BUCKETS) -> DataFrame:
-    """Streaming timeouts and matches of typed order events.
-
-    ``events`` has ``seq, order_id, event_type, event_time``. Broken creates
-    are resolved silently; each emitted create appears exactly once. Keep
-    ``buckets`` fixed for a checkpoint: it decides which state group an order
-    belongs to.
+from eventide.operators.sequences import order_outcomes
+from eventide.session import path_exists, remove_made
+from eventide.streaming.sinks import start_batches, write_batch_once
+
+EVENTS = ["seq", "order_id", "event_type", "event_time"]
+STATE = ["pool", "creates", "open", "clock"]
+OUTCOMES = ["order_id", "seq", "start_ms", "deadline_ms", "outcome"]
+
+
+def decide_batch(arrived: DataFrame, batch_id: int, state_path: str, alerts_path: str, matches_path: str,
+                 limit_seconds: int = 5, delay_ms: int = 1) -> None:
+    """Write the timeouts and matches that one micro-batch settles, and what stays open."""
+    spark = arrived.sparkSession
+    time_ms = epoch_ms(F.col("event_time"))
+    before = f"{state_path}/clock/batch={batch_id - 1}"
+    highest = spark.read.parquet(before).first()[0] if path_exists(spark, before) else None
+    events = arrived.select(EVENTS)
+    now = events.agg(F.max(time_ms)).first()[0]
+    if highest is not None:
+        now = max(highest, now) if now is not None else highest
+        open_events = spark.read.schema(events.schema).parquet(f"{state_path}/open/batch={batch_id - 1}")
+        events = events.where(time_ms > highest - delay_ms).unionByName(open_events)
+    write_batch_once(events, f"{state_path}/pool", batch_id)
+    pool = spark.read.schema(events.schema).parquet(f"{state_path}/pool/batch={batch_id}")
+    watermark = F.lit(now).cast("long") - delay_ms
+    settled = F.coalesce(F.col("next_ms") <= watermark, F.lit(False)) | (F.col("deadline_ms") <= watermark)
+    write_batch_once(order_outcomes(pool, limit_seconds).withColumn("settled", settled), f"{state_path}/creates", batch_id)
+    creates = spark.read.parquet(f"{state_path}/creates/batch={batch_id}")
+    for path, outcome in ((alerts_path, "timeout"), (matches_path, "matched")):
+        write_batch_once(creates.where("settled").where(F.col("outcome") == outcome).select(OUTCOMES), path, batch_id)
+    waiting = creates.where(~F.col("settled") & (F.col("start_ms") <= watermark)).select("order_id", "seq")
+    ahead = pool.where(time_ms > watermark)
+    behind = pool.where((time_ms <= watermark) & (F.col("event_type") == "create"))
+    write_batch_once(ahead.unionByName(behind.join(waiting, ["order_id", "seq"], "left_semi").select(EVENTS)),
+                     f"{state_path}/open", batch_id)
+    write_batch_once(spark.createDataFrame([(now,)], "highest_ms BIGINT"), f"{state_path}/clock", batch_id)
+
+
+def start_order_alerts(events: DataFrame, alerts_path: str, matches_path: str, state_path: str, checkpoint: str,
+                       limit_seconds: int = 5, trigger: dict | None = None) -> StreamingQuery:
+    """Send creates that time out to the alert table and paid ones to a second table.
+
+    ``events`` is a stream of ``seq, order_id, event_type, event_time``. Creates that
+    another event breaks are emitted nowhere. ``state_path`` belongs to this query,
+    like its checkpoint.
     """
-    prepared = (events.withWatermark("event_time", delay)
-                .select("order_id", "seq", "event_type", "event_time",
-                        epoch_ms(F.col("event_time")).alias("t_ms"),
-                        F.pmod(F.xxhash64("order_id"), F.lit(buckets)).alias("bucket")))
-    return prepared.groupBy("bucket").applyInPandasWithState(
-        order_matcher(limit_seconds * 1000), OUTPUT_SCHEMA, STATE_SCHEMA, "append",
-        GroupStateTimeout.EventTimeTimeout)
+    made: list[int] = []
 
+    def decide(batch: DataFrame, batch_id: int) -> None:
+        decide_batch(batch, batch_id, state_path, alerts_path, matches_path, limit_seconds)
+        made.append(batch_id)
+        while made[0] < batch_id - 1:  # the one before may be needed again after a failure
+            old = made.pop(0)
+            for part in STATE:
+                remove_made(batch.sparkSession, f"{state_path}/{part}/batch={old}")
 
-def start_order_alerts(outcomes: DataFrame, alerts_path: str, matches_path: str,
-                       checkpoint: str, name: str | None = None):
-    """Route timeouts to the alert table and matches to a second table."""
-    return start_routed(outcomes, {
-        alerts_path: lambda b: b.where(F.col("outcome") == "timeout"),
-        matches_path: lambda b: b.where(F.col("outcome") == "matched"),
-    }, checkpoint, name)
+    return start_batches(events, decide, checkpoint, trigger=trigger)

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-TABLES = ["behavior_log", "behavior_lines", "behavior_records", "access_lines", "order_events"]
+TABLES = ["behavior_log", "behavior_lines", "behavior_records", "access_lines", "order_events", "sale_log"]
 
 
 def duck(base_dir: str) -> duckdb.DuckDBPyConnection:

@@ -10,12 +10,12 @@ from __future__ import annotations
 
 import datetime as dt
 
-import pytest
 from pyspark.sql import functions as F
 
 from eventide.operators.sequences import order_outcomes
 from eventide.sources.tables import BEHAVIOR_LOG_SCHEMA
 from eventide.streaming import orders, windows
+from eventide.streaming.carts import abandoned_carts
 from eventide.streaming.sinks import read_routed, start_parquet, start_routed
 
 T = 1511658000  # 01:00:00 UTC; steps give seconds after it
@@ -123,66 +123,96 @@ def test_non_views_advance_event_time(spark, tmp_path):
     assert emitted(spark, out) == [(1, (T + 300) * 1000, 1)]
 
 
-@pytest.mark.parametrize("buckets", [1, orders.BUCKETS])
-def test_stream_matcher_equals_batch_outcomes(spark, tmp_path, buckets):
-    """One bucket puts every order in a single state group; the default spreads them."""
-    from tests.test_sequences import events_frame
+ORDER_SCHEMA = "seq BIGINT, order_id STRING, event_type STRING, event_time TIMESTAMP"
+FAR = dt.datetime(2100, 1, 1, tzinfo=dt.timezone.utc)
+
 
-    schema = "seq BIGINT, order_id STRING, event_type STRING, event_time TIMESTAMP"
-    events = events_frame(spark)
-    folder = str(tmp_path)
-    events.write.mode("overwrite").parquet(f"{folder}/input")
-    stream = spark.readStream.schema(schema).parquet(f"{folder}/input")
-    outcomes = orders.order_outcomes_stream(stream, 5, buckets=buckets)
-    query = orders.start_order_alerts(outcomes, f"{folder}/alerts", f"{folder}/matches", f"{folder}/ck")
+def order_alerts(spark, folder):
+    """Run the matcher over all order events that have arrived in ``folder/input``."""
+    stream = spark.readStream.schema(ORDER_SCHEMA).parquet(f"{folder}/input")
+    query = orders.start_order_alerts(stream, f"{folder}/alerts", f"{folder}/matches", f"{folder}/state", f"{folder}/ck")
     query.processAllAvailable()
-    far = dt.datetime(2100, 1, 1, tzinfo=dt.timezone.utc)
-    for i in range(2):   # end of input: a far-future event, twice, closes every deadline
-        spark.createDataFrame([(-1 - i, "end", "end", far)], schema).write.mode("append").parquet(
-            f"{folder}/input")
-        query.processAllAvailable()
     query.stop()
-    got = sorted(tuple(r) for r in read_routed(spark, f"{folder}/alerts")
-                 .unionByName(read_routed(spark, f"{folder}/matches")).collect())
-    expected = sorted(tuple(r) for r in order_outcomes(events, 5).where(F.col("outcome") != "broken")
-                      .select("order_id", "seq", "start_ms", "deadline_ms", "outcome").collect())
-    assert got == expected
+
+
+def push(events, folder):
+    events.write.mode("append").parquet(f"{folder}/input")
+
+
+def alerts_and_matches(spark, folder):
+    both = read_routed(spark, f"{folder}/alerts").unionByName(read_routed(spark, f"{folder}/matches"))
+    return sorted(tuple(r) for r in both.collect())
+
+
+def batch_outcomes(events):
+    outcomes = order_outcomes(events, 5).where(F.col("outcome") != "broken")
+    return sorted(tuple(r) for r in outcomes.select("order_id", "seq", "start_ms", "deadline_ms", "outcome").collect())
+
+
+def test_stream_matcher_equals_batch_outcomes(spark, tmp_path):
+    from tests.test_sequences import events_frame
+
+    events, folder = events_frame(spark), str(tmp_path)
+    push(events, folder)
+    push(spark.createDataFrame([(-1, "end", "end", FAR)], ORDER_SCHEMA), folder)
+    order_alerts(spark, folder)
+    assert alerts_and_matches(spark, folder) == batch_outcomes(events)
 
 
 def test_stream_matcher_restart_loses_and_repeats_nothing(spark, tmp_path):
-    """Stop mid-stream with orders pending, restart from the checkpoint, then finish."""
+    """Stop after every few seconds of events, with orders pending, and go on from the checkpoint."""
     from tests.test_sequences import CASES, T0, events_frame
 
-    schema = "seq BIGINT, order_id STRING, event_type STRING, event_time TIMESTAMP"
-    events = events_frame(spark)
-    folder = str(tmp_path)
-
-    # cut inside one order: both creates before the stop, the pay after it
+    events, folder = events_frame(spark), str(tmp_path)
     case = [name for name, _, _ in CASES].index("created twice then paid")
-    cut = dt.datetime.fromtimestamp(T0 + 1000 * case + 2, dt.timezone.utc)
-    events.where(F.col("event_time") < cut).write.mode("overwrite").parquet(f"{folder}/input")
+    cut = dt.datetime.fromtimestamp(T0 + 1000 * case + 2, dt.timezone.utc)  # between its creates and its pay
+    push(events.where(F.col("event_time") < cut), folder)
+    order_alerts(spark, folder)
+    before = alerts_and_matches(spark, folder)
+    push(events.where(F.col("event_time") >= cut), folder)
+    order_alerts(spark, folder)
+    push(spark.createDataFrame([(-1, "end", "end", FAR)], ORDER_SCHEMA), folder)
+    order_alerts(spark, folder)
+    after = alerts_and_matches(spark, folder)
+    assert 0 < len(before) < len(after) and set(before) < set(after)
+    assert after == batch_outcomes(events)
+
+
+def test_stream_matcher_drops_late_events_and_keeps_little(spark, tmp_path):
+    """Made-up orders: a pay that arrives behind the watermark can't save its create."""
+    folder, start = str(tmp_path), dt.datetime(2020, 1, 1, tzinfo=dt.timezone.utc)
+
+    def event(seq, order, kind, seconds):
+        return seq, order, kind, start + dt.timedelta(seconds=seconds)
+
+    steps = [[event(1, "a", "create", 0), event(2, "b", "create", 3)],
+             [event(3, "c", "modify", 60)],          # both deadlines pass
+             [event(4, "a", "pay", 1)],              # late
+             [event(5, "d", "create", 61)]]          # still open
+    for step in steps:
+        push(spark.createDataFrame(step, ORDER_SCHEMA), folder)
+        order_alerts(spark, folder)
+    assert [(r[0], r[4]) for r in alerts_and_matches(spark, folder)] == [("a", "timeout"), ("b", "timeout")]
+    assert [r["order_id"] for r in spark.read.parquet(f"{folder}/state/open/batch=3").collect()] == ["d"]
+
+
+def test_abandoned_carts_survive_a_restart(spark, tmp_path):
+    """Made-up carts, some of them bought in time, with a stop while they wait."""
+    script = Script(spark, str(tmp_path))
+    out, ck = f"{tmp_path}/out", f"{tmp_path}/ck"
 
-    def run():
-        stream = spark.readStream.schema(schema).parquet(f"{folder}/input")
-        outcomes = orders.order_outcomes_stream(stream, 5, buckets=4)
-        query = orders.start_order_alerts(outcomes, f"{folder}/alerts", f"{folder}/matches", f"{folder}/ck")
-        query.processAllAvailable()
-        return query
-
-    run().stop()
-    events.where(F.col("event_time") >= cut).write.mode("append").parquet(f"{folder}/input")
-    query = run()
-    far = dt.datetime(2100, 1, 1, tzinfo=dt.timezone.utc)
-    for i in range(2):
-        spark.createDataFrame([(-1 - i, "end", "end", far)], schema).write.mode("append").parquet(
-            f"{folder}/input")
-        query.processAllAvailable()
-    query.stop()
-    got = sorted(tuple(r) for r in read_routed(spark, f"{folder}/alerts")
-                 .unionByName(read_routed(spark, f"{folder}/matches")).collect())
-    expected = sorted(tuple(r) for r in order_outcomes(events, 5).where(F.col("outcome") != "broken")
-                      .select("order_id", "seq", "start_ms", "deadline_ms", "outcome").collect())
-    assert got == expected
+    def run(*steps):
+        query = start_parquet(abandoned_carts(script.stream()), out, ck)
+        for rows, behavior in steps:
+            script.push(rows, behavior)
+            query.processAllAvailable()
+        query.stop()
+
+    run(([("a", 0), ("a", 0), ("b", 0), ("c", 10)], "cart"), ([("b", 3599), ("c", 3610)], "buy"))
+    assert [r["item_id"] for r in spark.read.parquet(out).collect()] == [ITEMS["a"]]  # "c" waits a little longer
+    run(([("z", 9000)], "fav"), ([("z", 9001)], "fav"))
+    rows = spark.read.parquet(out).select("item_id", F.unix_seconds("cart_time") - T, F.unix_seconds("deadline") - T).collect()
+    assert sorted(map(tuple, rows)) == [(ITEMS["a"], 0, 3600), (ITEMS["c"], 10, 3610)]
 
 
 def test_console_sink_prints_every_row(spark, tmp_path, capsys):
