@@ -78,3 +78,16 @@ def with_position(df: DataFrame, order: list[Column], position: str, name: str)
             .join(F.broadcast(starts), "_part")  # one row per sort partition
             .withColumn(position, F.col("_start") + inside)
             .drop("_part", "_start", "_row"))
+
+
+def with_others_aside(docs: DataFrame, step: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Apply ``step`` to ``doc_id`` and ``text`` while all other columns wait in one.
+
+    The result has the columns of ``docs``, so that none is lost or changed where
+    its name is one that ``step`` uses itself.
+    """
+    others = [c for c in docs.columns if c not in ("doc_id", "text")]
+    waiting = F.struct(F.lit(0).alias("_"), *(F.col(f"`{c}`").alias(f"c{i}") for i, c in enumerate(others)))
+    done = step(docs.select("doc_id", "text", waiting.alias("others")))
+    places = {c: F.col(f"others.c{i}").alias(c) for i, c in enumerate(others)}
+    return done.select(*(places.get(c, F.col(c)) for c in docs.columns))

@@ -24,8 +24,8 @@ BUCKET_IDS = 2048  # ids per bucket; only rows that repeat an id, or have none,
 
 
 def passages(text: str) -> Column:
-    """One row per passage, delimiters kept; an empty text is one empty passage."""
-    return F.explode(F.split(text, PASSAGE_END))
+    """One row per passage with its place, delimiters kept; an empty text is one empty passage."""
+    return F.posexplode(F.split(text, PASSAGE_END))
 
 
 def vector_sums(passage: str) -> list[Column]:
@@ -39,16 +39,33 @@ def fingerprint_text(vector: str) -> Column:
     return F.array_join(F.transform(vector, lambda x: F.lpad(F.hex(x), 16, "0")), "")
 
 
-def added(a: str, b: str, sign: int = 1) -> Column:
+def lanes_added(x: Column, y: Column, sign: int = 1) -> Column:
+    """The sum (or, for -1, the difference) of each lane by itself: none carries into the next.
+
+    The lanes' highest bits are left out of the arithmetic and put in afterwards.
+    """
+    high = F.lit(LANES << (LANE_BITS - 1))
+    low = F.lit((LANES << (LANE_BITS - 1)) - LANES)
+    if sign > 0:
+        return (x.bitwiseAND(low) + y.bitwiseAND(low)).bitwiseXOR(x.bitwiseXOR(y).bitwiseAND(high))
+    return (x.bitwiseOR(high) - y.bitwiseAND(low)).bitwiseXOR(F.bitwise_not(x.bitwiseXOR(y)).bitwiseAND(high))
+
+
+def added(a: str | Column, b: str | Column, sign: int = 1) -> Column:
     """The fingerprint vector of the passages of ``a`` with (or, for -1, without) those of ``b``."""
-    return F.zip_with(a, b, lambda x, y: x + sign * y)
+    def packed(vector: str | Column) -> Column:
+        return F.slice(vector, 1, len(SEEDS) * LANE_BITS)
+
+    number = F.element_at(a, -1) + sign * F.element_at(b, -1)
+    return F.concat(F.zip_with(packed(a), packed(b), lambda x, y: lanes_added(x, y, sign)), F.array(number))
 
 
 def likeness(a: str, b: str) -> Column:
     """Estimated share of common passages, 0 to 1; 1 for equal fingerprints.
 
     Each lane is 1 for about half of all passages. Twice a lane less the number
-    of passages thus has mean 0, and unrelated texts come out near 0.
+    of passages thus has mean 0, and unrelated texts come out near 0. Beyond
+    2**20 passages lanes start anew, and only equality says anything.
     """
     def centred(vector: str) -> Column:
         packed = F.slice(vector, 1, len(SEEDS) * LANE_BITS)
@@ -101,11 +118,15 @@ def edited_likeness(docs: DataFrame) -> DataFrame:
                         F.sha2(F.col("edited").cast("binary"), 256).alias("edited_sha256"),
                         F.explode(F.array(F.struct(F.lit(0).alias("edit"), "text"),
                                           F.struct(F.lit(1).alias("edit"), F.col("edited").alias("text")))).alias("v"))
-    pieces = both.where("v.text IS NOT NULL").select(*keys, "v.edit", passages("v.text").alias("passage"))
+    pieces = both.where("v.text IS NOT NULL").select(*keys, "v.edit", passages("v.text").alias("place", "passage")) \
+        .withColumn("part", F.shiftright("place", LANE_BITS - 1))
     # Rows stay in their buckets from here on: no exchange is needed for these keys.
     sums = vector_sums("passage")
-    vectors = pieces.groupBy(*keys, "edit").agg(*(s.alias(f"s{i}") for i, s in enumerate(sums))) \
+    # A part of a text is short enough that no lane of its sum overflows.
+    parts = pieces.groupBy(*keys, "edit", "part").agg(*(s.alias(f"s{i}") for i, s in enumerate(sums))) \
         .select(*keys, "edit", F.array(*(f"s{i}" for i in range(len(sums)))).alias("vector"))
+    vectors = parts.groupBy(*keys, "edit").agg(F.collect_list("vector").alias("vectors")).withColumn(
+        "vector", F.aggregate(F.slice("vectors", 2, F.greatest(F.size("vectors") - 1, F.lit(0))), F.col("vectors")[0], lambda x, y: added(x, y)))
     rows = vectors.groupBy(*keys).agg(F.max(F.when(F.col("edit") == 0, F.col("vector"))).alias("own"),
                                       F.max(F.when(F.col("edit") == 1, F.col("vector"))).alias("changed"))
     rows = rows.withColumn("next", F.lead("own").over(order)).where(~F.col("guest"))

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import LongType, StructType
 
-from eventide.llm.common import documents, saved, with_row_id, worker_model
+from eventide.llm.common import documents, saved, with_others_aside, with_row_id, worker_model
 from eventide.operators.graph import component_labels
 
 SHINGLE_WORDS, MAX_BITS = 4, 4
@@ -174,10 +174,13 @@ def one_of_each(docs: DataFrame) -> DataFrame:
 
     Where ids repeat or are null, an arbitrary row of the group stays.
     """
-    rows = with_row_id(docs, "_row_id")
-    groups = near_duplicates(rows.select(F.col("_row_id").alias("doc_id"), "text"))
-    first = groups.where("doc_id = component_id").select(F.col("doc_id").alias("_row_id"))
-    return rows.join(first, "_row_id", "left_semi").select(docs.columns)
+    def first_rows(rows: DataFrame) -> DataFrame:
+        rows = with_row_id(rows, "row")
+        groups = near_duplicates(rows.select(F.col("row").alias("doc_id"), "text"))
+        first = groups.where("doc_id = component_id").select(F.col("doc_id").alias("row"))
+        return rows.join(first, "row", "left_semi")
+
+    return with_others_aside(docs, first_rows)
 
 
 def simhash_components(spark: SparkSession, tables_dir: str) -> DataFrame:

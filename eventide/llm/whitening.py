@@ -193,7 +193,7 @@ def whitened_embeddings(spark: SparkSession, tables_dir: str, components: int =
     vectors = saved(table.where(finite).select("vec_id", steps.alias("values")), "whitening_vectors")
     model = fit(vectors, components)
     if model is None or not len(model.variances):
-        return spark.createDataFrame([], StructType([table.schema["vec_id"]]).add("component", "int").add("n", "long")
+        return spark.createDataFrame([], StructType([table.schema["vec_id"]]).add("component", "integer").add("n", "long")
                                      .add("deviation", "long").add("whitened", "double").add("explained", "double")
                                      .add("identity_error", "double"))
     n = F.lit(model.count).cast("decimal(38,0)")

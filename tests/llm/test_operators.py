@@ -236,7 +236,7 @@ def test_longest_passages_equal_brute_force():
 def test_fingerprints_add_up_and_ignore_order(spark):
     lines = [words(5) + ".\n" for _ in range(40)]
     rows = [("all", "".join(lines)), ("turned", "".join(lines[::-1])), ("most", "".join(lines[1:])), ("one", lines[0]), ("other", words(300))]
-    pieces = spark.createDataFrame(rows, "name STRING, text STRING").select("name", multiset_hash.passages("text").alias("passage"))
+    pieces = spark.createDataFrame(rows, "name STRING, text STRING").select("name", multiset_hash.passages("text").alias("place", "passage"))
     # The empty piece after a final line break counts once in every text.
     pieces = pieces.where("passage <> ''").groupBy("name").agg(*(s.alias(f"s{i}") for i, s in enumerate(multiset_hash.vector_sums("passage"))))
     found = {r[0]: list(r[1:]) for r in pieces.collect()}
