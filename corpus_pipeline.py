@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.llm import packing, quality, repeats, simhash
-from eventide.llm.common import documents, saved
+from eventide.llm.common import documents, saved, with_others_aside
 from eventide.sources.tables import read_table
 
 
@@ -28,12 +28,15 @@ def distinct_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Cut passages of 200 bytes or more that recur; a text they fill goes."""
-    cut = repeats.without_repeats(docs, as_text=True)
-    cut = cut.withColumn("text", F.when(F.col("n_removed") == 0, F.col("text")).otherwise(F.col("kept")))
-    cut = cut.where("n_removed = 0 OR trim(text) <> ''")
+    def cut(rows: DataFrame) -> DataFrame:
+        rest = repeats.without_repeats(rows, as_text=True)
+        rest = rest.withColumn("text", F.when(F.col("n_removed") == 0, F.col("text")).otherwise(F.col("kept")))
+        return rest.where("n_removed = 0 OR trim(text) <> ''")
+
+    kept = with_others_aside(docs, cut)
     if "n_chars" in docs.columns:
-        cut = cut.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return cut.select(docs.columns)
+        kept = kept.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    return kept
 
 
 def packed_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
