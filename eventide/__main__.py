@@ -1,22 +1,25 @@
 """Run one batch job from the command line.
 
     spark-submit --py-files eventide.zip -m eventide hot_items /data/tables /data/out/hot_items
-    python -m eventide hot_items /data/tables --show 20
+    python -m eventide hot_items_report /data/tables
 
 The job reads the landing tables under the given folder; its result is
-written as Parquet to the output folder, or printed with ``--show``.
+written as Parquet to a new output folder, or else printed: every row in full,
+or the first ones as a table with ``--show``. Streaming jobs run with
+``python -m eventide.streaming``.
 """
 
 from __future__ import annotations
 
 import argparse
 
-from eventide.plans import access, behavior, ingest, orders, tables
+from eventide.plans import access, behavior, ingest, journeys, orders, tables
 from eventide.session import build_session
+from eventide.streaming.sinks import print_rows
 
 JOBS = {
     name: getattr(module, name)
-    for module in (behavior, access, ingest, orders, tables)
+    for module in (behavior, access, ingest, journeys, orders, tables)
     for name in dir(module)
     if not name.startswith("_") and callable(getattr(module, name))
     and getattr(getattr(module, name), "__module__", "") == module.__name__
@@ -24,20 +27,22 @@ JOBS = {
 }
 
 
-def main() -> None:
+def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="eventide", description=__doc__,
                                      formatter_class=argparse.RawDescriptionHelpFormatter)
     parser.add_argument("job", choices=sorted(JOBS))
     parser.add_argument("tables", help="folder holding <table>.parquet landing tables")
     parser.add_argument("output", nargs="?", help="Parquet folder for the result")
-    parser.add_argument("--show", type=int, default=0, help="print this many rows instead")
-    args = parser.parse_args()
+    parser.add_argument("--show", type=int, default=0, help="print only this many rows")
+    args = parser.parse_args(argv)
     spark = build_session(f"eventide-{args.job}")
     result = JOBS[args.job](spark, args.tables)
     if args.output:
-        result.write.mode("overwrite").parquet(args.output)
+        result.write.parquet(args.output)
+    elif args.show:
+        result.show(args.show, truncate=False)
     else:
-        result.show(args.show or 20, truncate=False)
+        print_rows(result)
 
 
 if __name__ == "__main__":

@@ -195,32 +195,41 @@ def item_view_forecast(spark: SparkSession, base_dir: str, popular: int = 100,
                        season_hours: int = 24) -> DataFrame:
     """Next-hour page-view forecast for the most viewed items.
 
-    Per item, hourly views (absent hours count 0) feed a blend of the last
-    hour, the mean of the last 3 hours and the same hour a day earlier; the
-    forecast is for the hour after the item's latest hour with views.
-    Popular items are the ``popular`` items with the most page views.
+    All forecasts are for one hour, the one after the feed's latest. Per item,
+    hourly views (absent hours count 0) feed a blend of the last hour, the mean
+    of the last 3 hours and the same hour a day earlier. Popular items are the
+    ``popular`` items with the most page views.
     """
     views = page_views(behavior_log(spark, base_dir))
     hourly = (views.groupBy("item_id", floor_div(F.unix_seconds(F.col("event_time")), 3600).alias("hour"))
               .agg(F.count(F.lit(1)).alias("views")))
     totals = hourly.groupBy("item_id").agg(F.sum("views").alias("total"))
     chosen = top_n_global(totals, [F.desc("total"), F.asc("item_id")], popular).select("item_id")
-    series = hourly.join(F.broadcast(chosen), "item_id")
-    last = series.groupBy("item_id").agg(F.max("hour").alias("last_hour"))
-    target = last.select("item_id", (F.col("last_hour") + 1).alias("target_hour"))
-    joined = series.join(target, "item_id")
+    target = latest_hour(hourly).select((F.col("hour") + 1).alias("target_hour"))
     ago = F.col("target_hour") - F.col("hour")
-    feats = joined.groupBy("item_id", "target_hour").agg(
+    recent = hourly.join(F.broadcast(target), ago.between(1, max(3, season_hours)))
+    feats = F.broadcast(chosen).join(recent, "item_id", "left").groupBy("item_id").agg(
         F.sum(F.when(ago == 1, F.col("views")).otherwise(0)).alias("lag1"),
         F.sum(F.when(ago <= 3, F.col("views")).otherwise(0)).alias("last3"),
         F.sum(F.when(ago == season_hours, F.col("views")).otherwise(0)).alias("season"))
     forecast = (F.lit(0.5) * F.col("lag1") + F.lit(0.3) * F.col("last3") / F.lit(3.0)
                 + F.lit(0.2) * F.col("season"))
-    return feats.select("item_id", F.timestamp_seconds(F.col("target_hour") * 3600).alias("hour_start"),
-                        F.col("lag1").cast("bigint").alias("last_hour_views"),
-                        forecast.cast("double").alias("forecast_views"))
+    return feats.join(F.broadcast(target)).select(
+        "item_id", F.timestamp_seconds(F.col("target_hour") * 3600).alias("hour_start"),
+        F.col("lag1").cast("bigint").alias("last_hour_views"), forecast.cast("double").alias("forecast_views"))
 
 
+def latest_hour(hourly: DataFrame, least: float = 0.05) -> DataFrame:
+    """The latest ``hour`` that the feed has reached, as one row.
+
+    A few events with times in the future don't count: an hour needs ``least`` of
+    the views that the hour of a typical view has.
+    """
+    hours = hourly.groupBy("hour").agg(F.sum("views").alias("views"))  # one row per hour
+    typical = hours.agg(F.percentile("views", F.lit(0.5), F.col("views")).alias("typical"))
+    return hours.join(F.broadcast(typical), F.col("views") >= F.col("typical") * least).agg(F.max("hour").alias("hour")) \
+        .where("hour IS NOT NULL")
+
 
 # --- result SQL (DuckDB, tables registered as views under their names) -----
 
