@@ -61,13 +61,17 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY,
 
 
 def sequences_needed(lengths: np.ndarray, capacity: int) -> int:
-    """A lower bound on the sequences that hold ``lengths``.
+    """A lower bound on the sequences that hold ``lengths``."""
+    return sequences_for(np.bincount(lengths, minlength=capacity + 1), capacity)
+
+
+def sequences_for(counts: np.ndarray, capacity: int) -> int:
+    """A lower bound on the sequences that hold ``counts[n]`` pieces of every length n.
 
     The largest of three families of dual feasible functions: plain totals,
     totals with pieces above ``capacity - e`` rounded up and those below ``e``
     dropped, and totals of lengths rounded down to steps of ``capacity / k``.
     """
-    counts = np.bincount(lengths, minlength=capacity + 1)
     sizes = np.arange(capacity + 1)
     total = np.concatenate([[0], np.cumsum(counts * sizes)])  # tokens in pieces shorter than i
     number = np.concatenate([[0], np.cumsum(counts)])
@@ -130,9 +134,11 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY, group_pieces: int = GROUP_
         return rows.assign(sequence_id=(group << 32) + sequence, offset=offset, _open=release[sequence],
                            _used=len(room), _bound=bound)
 
-    counts = {r["length"]: r["count"] for r in pieces.groupBy("length").count().collect()}  # a row per length
-    bound = sequences_needed(np.repeat(np.array([*counts], np.int64), [*counts.values()]), capacity) if counts else 0
-    left, first, kept, used_before = sum(counts.values()), 0, [], None
+    counts = np.zeros(capacity + 1, np.int64)
+    for length, number in pieces.groupBy("length").count().collect():  # a row per length
+        counts[length] = number
+    bound = sequences_for(counts, capacity)
+    left, first, kept, used_before = int(counts.sum()), 0, [], None
     active, closed_sequences = pieces, 0
     while True:
         groups = max(1, -(-left // group_pieces))

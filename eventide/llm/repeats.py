@@ -32,6 +32,7 @@ LENGTH = 200
 _random = np.random.default_rng(2024)
 LETTERS = _random.integers(0, 2**64, 256, np.uint64)
 BASE = int(_random.integers(0, 2**62)) * 2 + 1
+OTHER_LETTERS = _random.integers(0, 2**64, 256, np.uint64)  # for a second, independent hash
 _powers = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
 
 
@@ -43,8 +44,8 @@ def powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     return _powers[0], _powers[1]
 
 
-def prefix_sums(text: bytes) -> np.ndarray:
-    letters = LETTERS[np.frombuffer(text, np.uint8)]
+def prefix_sums(text: bytes, values: np.ndarray = LETTERS) -> np.ndarray:
+    letters = values[np.frombuffer(text, np.uint8)]
     return np.r_[np.uint64(0), np.cumsum(letters * powers(len(text))[0][:len(letters)], dtype=np.uint64)]
 
 
@@ -99,7 +100,8 @@ def runs(text: bytes, length: int, ranked: int, within: np.ndarray | None = None
         for near in (again - width + 1, again):
             loops[np.searchsorted(start, np.clip(near, 0, len(chosen) - 1), side="right") - 1] = True
     else:
-        content = ranks(sums, start, start + length // 2)  # makes ranks of single windows 128 bits wide
+        # A second hash of the whole window makes ranks of single windows 128 bits wide.
+        content = ranks(prefix_sums(text, OTHER_LETTERS), start, start + length)
     found = start, count, chosen[start], content, loops
     return found if within is None else tuple(x[within[start] > 0] for x in found)
 

@@ -1,8 +1,8 @@
 """Web archives in WARC files whose records share a Zstandard dictionary.
 
-Every task writes one archive: a skippable frame with a dictionary built from
-the archive's own first records, then one compressed frame per record, so a
-record can be read alone. Spark's text writer puts the frames into the file
+Every task writes archives of a set size: a skippable frame with a dictionary
+built from the archive's own first records, then one compressed frame per record,
+so a record can be read alone. Spark's text writer puts the frames into the file
 system (with its commit protocol, so lost tasks leave nothing behind); its line
 separator is an empty skippable frame, which decoders pass over.
 """
@@ -14,6 +14,7 @@ import hashlib
 import io
 import struct
 from collections.abc import Iterator
+from itertools import chain
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -26,6 +27,7 @@ from eventide.sources.tables import read_table
 
 DICTIONARY_MAGIC, EMPTY_FRAME = 0x184D2A5D, struct.pack("<II", 0x184D2A50, 0)
 DICTIONARY_BYTES, SAMPLE_BYTES = 64 << 10, 4 << 20
+ARCHIVE_BYTES = 32 << 20  # a fuller archive is closed; has to exceed the sample and its dictionary
 SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 DATE = "2026-01-01T00:00:00Z"
 
@@ -77,16 +79,29 @@ def frames(records: Iterator[bytes]) -> Iterator[bytes]:
     yield from map(packer.compress, records)
 
 
+def archives(records: Iterator[bytes], size: int = ARCHIVE_BYTES) -> Iterator[bytes]:
+    """The records in archives that each end with the record that fills ``size`` bytes."""
+    for first in records:
+        parts, filled = [], 0
+        for frame in frames(chain([first], records)):
+            parts.append(frame)
+            filled += len(frame)
+            if filled >= size:
+                break
+        yield b"".join(parts)
+
+
 def write_archives(pages: DataFrame, path: str) -> None:
-    """Write ``record_id, target_uri, payload, refers_to`` rows, one archive per partition."""
+    """Write ``record_id, target_uri, payload, refers_to`` rows, every archive a file."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (record(*(c[i].as_py() for c in batch.columns)) for batch in batches for i in range(batch.num_rows))
-        for frame in frames(rows):
-            yield pa.RecordBatch.from_pydict({"value": pa.array([frame], pa.binary())})
+        for archive in archives(rows):
+            yield pa.RecordBatch.from_pydict({"value": pa.array([archive], pa.binary())})
 
     packed = pages.select("record_id", "target_uri", "payload", "refers_to").mapInArrow(run, "value binary")
     # The writer copies the bytes of a string as they are.
-    packed.select(F.col("value").cast("string")).write.option("lineSep", EMPTY_FRAME.decode()).text(path)
+    packed.select(F.col("value").cast("string")).write.option("lineSep", EMPTY_FRAME.decode()) \
+        .option("maxRecordsPerFile", 1).text(path)
 
 
 def records_in(content: bytes) -> Iterator[tuple]:

@@ -12,7 +12,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from eventide.llm import context_mixing, importance, language_model, multiset_hash, simhash, whitening
+from eventide.llm import context_mixing, importance, language_model, multiset_hash, passages, simhash, warc, whitening
 from eventide.sources.tables import table_path
 
 RNG = random.Random(3)
@@ -195,3 +195,46 @@ def test_pipeline_stages_keep_columns_of_any_name(spark):
     assert cut.columns == docs.columns
     for before, after in zip(rows, sorted(map(tuple, cut.collect()))):
         assert after[2:] == before[2:] and len(after[1]) < len(before[1])
+
+
+def test_archives_are_cut_at_a_set_size(monkeypatch):
+    monkeypatch.setattr(warc, "SAMPLE_BYTES", 10_000)
+    pages = [warc.record(f"urn:{i}", "http://a/", RNG.randbytes(5000), None) for i in range(40)]
+    cut = list(warc.archives(iter(pages), size=70_000))
+    assert len(cut) > 2 and all(len(a) < 80_000 for a in cut)
+    assert [r[0] for a in cut for r in warc.records_in(a)] == [f"urn:{i}" for i in range(40)]
+    assert list(warc.archives(iter([]))) == []
+
+
+def test_compact_windows_cover_all_stretches():
+    rng = np.random.default_rng(8)
+    for size in (9, 10, 60):
+        values = rng.integers(1, 50 if size == 60 else 2**60, size).astype(np.uint64)
+        values = values * np.uint64(1000) + np.arange(size, dtype=np.uint64)  # no ties
+        pivots, first, last = passages.compact_windows(values, width=10)
+        expected = {}
+        for a in range(size):
+            for b in range(a + 9, size):
+                low, high = expected.get(at := a + int(values[a:b + 1].argmin()), (a, b))
+                expected[at] = min(low, a), max(high, b)
+        assert {p: (f, la) for p, f, la in zip(pivots.tolist(), first.tolist(), last.tolist())} == expected
+
+
+def test_near_copies_are_found_between_texts_that_share_parts(spark):
+    """60-word passages with one word changed; four texts between two copies hold 45 of the words each."""
+    rng, rows, pairs = random.Random(2), [], []
+
+    def made_up(n: int) -> list[str]:
+        return ["".join(rng.choice("abcdefghijklmnop") for _ in range(6)) for _ in range(n)]
+
+    for _ in range(150):
+        passage = made_up(60)
+        changed = passage[:]
+        changed[30] = "changed"
+        parts = [passage[:45], passage[15:], passage[:45], passage[15:]]
+        pairs.append((len(rows), len(rows) + 5))
+        rows += [(len(rows) + i, " ".join(made_up(30) + words + made_up(30))) for i, words in enumerate([passage, *parts, changed])]
+    found = passages.near_duplicate_passages(spark.createDataFrame(rows, "doc_id BIGINT, text STRING")).collect()
+    linked = {tuple(sorted((r["doc_id"], r["other_id"]))) for r in found}
+    assert len(linked & set(pairs)) >= 0.95 * len(pairs)
+    assert all(r["similarity"] >= 0.8 and r["stop_word"] - r["start_word"] >= 40 for r in found)
