@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.functions.columns import floor_div, page_view_filter_condition, utc_date
+from eventide.operators.cleaning import FULL_WIDTH, behavior_meaning, distinct_events, with_item_categories
 from eventide.operators.ingest import (
     ACCESS_COLUMNS,
     BEHAVIOR_COLUMNS,
@@ -28,7 +29,7 @@ from eventide.operators.quality import offset_ranges
 from eventide.operators.ranking import leaderboard_report, top_n
 from eventide.operators.windows import sliding_counts
 from eventide.session import new_run_dir, shared_dir
-from eventide.sources.tables import ACCESS_LINES, BEHAVIOR_LINES, BEHAVIOR_RECORDS, read_table
+from eventide.sources.tables import ACCESS_LINES, BEHAVIOR_LINES, BEHAVIOR_LOG, BEHAVIOR_RECORDS, read_table
 from eventide.sources.text import PLACE, read_lines, with_line_numbers
 from eventide.sources.topic import DEFAULT_TOPIC, line_records, write_topic
 
@@ -99,6 +100,20 @@ def behavior_daily_table(spark: SparkSession, base_dir: str, table_dir: str | No
             .groupBy("event_date").agg(F.count(F.lit(1)).alias("rows")))
 
 
+def behavior_clean_table(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The behavior table that analysts work on: each event once, in one spelling.
+
+    Writes ``clean`` and, unchanged, rows whose behavior means nothing to
+    ``quarantine``. See ``eventide.operators.cleaning``.
+    """
+    out_dir = out_dir or new_run_dir(spark, "behavior_clean_table")
+    rows = read_table(spark, base_dir, BEHAVIOR_LOG).withColumn("meaning", behavior_meaning(F.col("behavior")))
+    rows.where("meaning IS NULL").drop("meaning").write.parquet(f"{out_dir}/quarantine")
+    clean = with_item_categories(distinct_events(rows.where("meaning IS NOT NULL")))
+    clean.write.parquet(f"{out_dir}/clean")
+    return spark.read.schema(clean.schema).parquet(f"{out_dir}/clean")
+
+
 def hot_items_from_text(spark: SparkSession, text_path: str, out_dir: str, n: int = 3) -> DataFrame:
     """Batch hot items from behavior text files.
 
@@ -244,6 +259,18 @@ SELECT CAST(make_timestamp(sec // 86400 * 86400000000) AS DATE) AS event_date, c
 FROM ({PARSED_BEHAVIOR_LINES_SQL}) x WHERE ok GROUP BY ALL
 """
 
+BEHAVIOR_CLEAN_TABLE_SQL = f"""
+WITH l AS (SELECT *, regexp_replace(translate(behavior, '{FULL_WIDTH}ABCDEFGHIJKLMNOPQRSTUVWXYZ',
+    repeat('abcdefghijklmnopqrstuvwxyz', 3)), '[^a-z]', '', 'g') AS w FROM behavior_log),
+m AS (SELECT *, CASE WHEN contains(w, 'pv') THEN 'pv' WHEN w IN ('cart', 'fav', 'buy') THEN w END AS meaning FROM l),
+e AS (SELECT user_id, item_id, min(category_id) AS category_id, meaning AS behavior, event_time
+      FROM m WHERE meaning IS NOT NULL GROUP BY ALL),
+c AS (SELECT item_id, category_id FROM e WHERE category_id IS NOT NULL GROUP BY item_id, category_id
+      QUALIFY row_number() OVER (PARTITION BY item_id ORDER BY count(*) DESC, category_id) = 1)
+SELECT e.user_id, e.item_id, coalesce(e.category_id, c.category_id) AS category_id, behavior, event_time
+FROM e LEFT JOIN c USING (item_id)
+"""
+
 DECODED_RECORDS_SQL = _behavior_parse_sql(
     "behavior_records", "partition, \"offset\"",
     "CASE WHEN value IS NOT NULL AND TRY(decode(value)) IS NOT NULL THEN decode(value) END")

@@ -15,7 +15,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from eventide.operators.ingest import bad_records, decode_records, good_records
 from eventide.streaming.sinks import start_routed
-from eventide.streaming.windows import item_view_counts
 
 
 def start_record_landing(records: DataFrame, table_path: str, quarantine_path: str,
@@ -25,12 +24,3 @@ def start_record_landing(records: DataFrame, table_path: str, quarantine_path: s
     decoded = decode_records(records)
     return start_routed(decoded, {table_path: good_records, quarantine_path: bad_records},
                         checkpoint, name, trigger)
-
-
-def item_counts_from_records(records: DataFrame, delay: str = "1 millisecond") -> DataFrame:
-    """Streaming page views per item and closed sliding hour window, from topic records.
-
-    Event time comes from each line; every usable record advances the
-    watermark, page view or not.
-    """
-    return item_view_counts(good_records(decode_records(records)), delay=delay)
