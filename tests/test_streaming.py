@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from eventide.operators.sequences import order_outcomes
 from eventide.sources.tables import BEHAVIOR_LOG_SCHEMA
-from eventide.streaming import orders, windows
+from eventide.streaming import jobs, orders, windows
 from eventide.streaming.carts import abandoned_carts
 from eventide.streaming.sinks import read_routed, start_parquet, start_routed
 
@@ -123,6 +123,26 @@ def test_non_views_advance_event_time(spark, tmp_path):
     assert emitted(spark, out) == [(1, (T + 300) * 1000, 1)]
 
 
+def test_panes_count_late_rows_in_open_windows_across_restarts(spark, tmp_path):
+    """Each made-up step comes after a restart; state holds a row per item and pane, not per window."""
+    script, folder = Script(spark, str(tmp_path)), f"{tmp_path}/job"
+    new_per_step, seen = [], set()
+    for rows, behavior in [([("a", 10), ("a", 20), ("b", 30)], "pv"), ([("c", 301)], "buy"), ([("late", 40)], "pv"),
+                           ([("z", 5000)], "pv"), ([("gone", 50)], "pv")]:
+        script.push(rows, behavior)
+        query = jobs.start_item_counts(script.stream(), folder)
+        query.processAllAvailable()
+        query.stop()
+        now = {(r["item_id"], r["window_end_ms"] // 1000 - T, r["view_count"]) for r in spark.read.parquet(f"{folder}/counts").collect()}
+        new_per_step.append(now - seen)
+        seen = now
+    ends = range(600, 3601, 300)
+    assert new_per_step == [set(), {(1, 300, 2), (2, 300, 1)}, set(),
+                            {(item, end, n) for item, n in ((1, 2), (2, 1), (4, 1)) for end in ends}, set()]
+    assert spark.read.parquet(f"{folder}/state/panes/batch=2").count() == 3
+    assert [r["item_id"] for r in spark.read.parquet(f"{folder}/state/panes/batch=4").collect()] == [ITEMS["z"]]
+
+
 ORDER_SCHEMA = "seq BIGINT, order_id STRING, event_type STRING, event_time TIMESTAMP"
 FAR = dt.datetime(2100, 1, 1, tzinfo=dt.timezone.utc)
 
