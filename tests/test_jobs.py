@@ -5,10 +5,11 @@ from __future__ import annotations
 
 import pytest
 
-from eventide.plans import ingest, orders
+from eventide.plans import access, ingest, orders
 from eventide.sources.tables import LINES_SCHEMA, ORDER_EVENTS_SCHEMA, TOPIC_RECORD_SCHEMA, table_path
 from eventide.sources.topic import subscription
 from eventide.streaming import __main__ as command
+from eventide.streaming import jobs
 
 GOOD = "1,101,7,pv,1511658000"
 REQUEST = "192.0.2.1 - u1 17/05/2015:10:05:03 +0000 GET /index.html"
@@ -119,3 +120,19 @@ def test_url_traffic_and_order_timeouts_from_a_folder(spark, tmp_path):
     assert [r["order_id"] for r in spark.read.parquet(f"{tmp_path}/orders/alerts").collect()] == ["b"]
     assert [r["order_id"] for r in spark.read.parquet(f"{tmp_path}/orders/matches").collect()] == ["a"]
     assert [r["seq"] for r in spark.read.parquet(f"{tmp_path}/orders/quarantine").collect()] == [5]
+
+
+def test_best_urls_equal_the_batch_ranking(spark, tmp_path):
+    """Made-up requests that arrive in two runs; state holds a row per url and five seconds, not per window."""
+    minutes = [("/a", 1), ("/b", 1), ("/a", 3), ("/c", 4), ("/d", 4), ("/d", 12), ("/b", 14), ("/end", 59)]
+    lines = [REQUEST.replace("10:05:03", f"10:{minute}:7").replace("/index.html", url) for url, minute in minutes]
+    for name, part in (("a", lines[:5]), ("b", lines[5:])):
+        spark.createDataFrame(list(enumerate(part)), LINES_SCHEMA).write.mode("append").parquet(table_path(str(tmp_path), "access_lines"))
+        stream = spark.readStream.schema(LINES_SCHEMA).parquet(table_path(str(tmp_path), "access_lines"))
+        for query in jobs.start_url_traffic(stream, f"{tmp_path}/out", top=3, trigger={"availableNow": True}):
+            query.awaitTermination()
+        if name == "a":
+            assert spark.read.parquet(f"{tmp_path}/out/state/panes/batch=0").count() == 5
+    closed = access.top_urls_per_window(spark, str(tmp_path)).where("url <> '/end'")
+    got = spark.read.parquet(f"{tmp_path}/out/ranked").drop("batch")
+    assert got.count() > 200 and sorted(map(tuple, got.collect())) == sorted(map(tuple, closed.collect()))

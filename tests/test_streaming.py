@@ -12,7 +12,9 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from eventide.operators.ranking import leaderboard_report
 from eventide.operators.sequences import order_outcomes
+from eventide.plans.behavior import item_counts, rank_items
 from eventide.sources.tables import BEHAVIOR_LOG_SCHEMA
 from eventide.streaming import jobs, orders, windows
 from eventide.streaming.carts import abandoned_carts
@@ -143,6 +145,22 @@ def test_panes_count_late_rows_in_open_windows_across_restarts(spark, tmp_path):
     assert [r["item_id"] for r in spark.read.parquet(f"{folder}/state/panes/batch=4").collect()] == [ITEMS["z"]]
 
 
+def test_reports_of_closed_windows_are_printed_once(spark, tmp_path, capsys):
+    """Made-up views; what is printed is what the batch report says, from a row per item and pane."""
+    script, folder = Script(spark, str(tmp_path)), f"{tmp_path}/job"
+    query = jobs.start_leaderboard(script.stream(), folder, printed=True)
+    for step in ([("a", 10), ("b", 700), ("b", 710)], [("z", 9000)]):
+        script.push(step)
+        query.processAllAvailable()
+    query.stop()
+    rows = spark.read.parquet(script.input).where(F.col("item_id") != ITEMS["z"])
+    expected = {r["report"] for r in leaderboard_report(rank_items(item_counts(rows)), "item_id").collect()}
+    written = [r["report"] for r in spark.read.parquet(f"{folder}/reports").collect()]
+    printed = capsys.readouterr().out
+    assert len(written) == len(expected) == 14 and set(written) == expected and all(printed.count(r) == 1 for r in expected)
+    assert spark.read.parquet(f"{folder}/state/panes").where("batch = 1").count() == 2
+
+
 ORDER_SCHEMA = "seq BIGINT, order_id STRING, event_type STRING, event_time TIMESTAMP"
 FAR = dt.datetime(2100, 1, 1, tzinfo=dt.timezone.utc)
 
