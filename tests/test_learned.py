@@ -8,6 +8,7 @@ import random
 from pyspark.sql import functions as F
 
 from eventide import __main__ as command
+from eventide.operators.recommend import recommended
 from eventide.plans import behavior, journeys, orders
 from eventide.sources.tables import BEHAVIOR_LOG, BEHAVIOR_LOG_SCHEMA, table_path
 
@@ -51,6 +52,18 @@ def test_recommendations_follow_taste(spark, tmp_path):
     assert hits > 1.25 * most_viewed
 
 
+def test_recommendations_meet_once_per_user_and_item(spark, tmp_path):
+    """A made-up user's best items by hand; nothing but the final ranking follows the sum of their scores."""
+    seen = spark.createDataFrame([(1, 1), (1, 2), (2, 3)], "user_id BIGINT, item_id BIGINT")
+    steps = spark.createDataFrame([(1, 3, 30), (2, 3, 10), (1, 2, 20)], "item_id BIGINT, next_item_id BIGINT, steps BIGINT")
+    views = spark.createDataFrame([(1, 50), (2, 30), (3, 10), (4, 10)], "item_id BIGINT, views BIGINT")
+    got = recommended(seen.select("user_id").distinct(), seen, steps, views, 2)
+    excess = ((30 - 50 * 0.1) / 70 + (10 - 10 * 0.1) / 30) / 2
+    assert [(r["user_id"], r["rank"], r["item_id"], round(r["score"], 9)) for r in got.orderBy("user_id", "rank").collect()] == [
+        (1, 1, 3, round(0.1 + excess, 9)), (1, 2, 4, 0.1), (2, 1, 1, 0.5), (2, 2, 2, 0.3)]
+    assert "LeftAnti" not in got._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_recommendations_without_history(spark, tmp_path):
     """A user without page views gets the most viewed items; one who knows all items gets none."""
     rows = [(1, i, i / 100) for i in range(12)] + [(2, 5, 0), (3, 5, 0), (2, 7, 0)]
