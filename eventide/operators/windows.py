@@ -94,3 +94,26 @@ def counts_of_panes(per_pane: DataFrame, keys: list[str], slide_seconds: int, pa
     ends = live.select(*keys, "n", F.explode(F.sequence(first, last)).alias("e"))
     return ends.select(*keys, (F.col("e") * F.lit(slide_seconds * 1000)).alias("window_end_ms"),
                        F.col("n").cast("bigint").alias(count_name))
+
+
+def sliding_visitors(per_pane: DataFrame, who: str, slide_seconds: int, panes_per_window: int) -> DataFrame:
+    """Distinct ``who`` and rows per sliding window, from ``n`` rows per ``who`` and ``pane``.
+
+    A pane adds its visitor only to the windows that the visitor's pane before it does
+    not reach, so each is counted once in a window and nothing is spread over windows
+    before it has shrunk to one row per change point.
+    """
+    enters, leaves = F.col("pane") + 1, F.col("pane") + 1 + panes_per_window
+    reached = F.lag(leaves).over(Window.partitionBy(who).orderBy("pane"))
+    change = F.explode(F.array(
+        F.struct(enters.alias("idx"), F.lit(0).alias("who"), F.col("n").alias("rows")),
+        F.struct(F.greatest(enters, "reached").alias("idx"), F.lit(1).alias("who"), F.lit(0).cast("long").alias("rows")),
+        F.struct(leaves.alias("idx"), F.lit(-1).alias("who"), (-F.col("n")).alias("rows"))))
+    points = (per_pane.withColumn("reached", reached).select(change.alias("c"))
+              .groupBy("c.idx").agg(F.sum("c.who").alias("who"), F.sum("c.rows").alias("rows")))
+    in_time = Window.orderBy("idx")  # one row per pane at most, however many visitors there are
+    running = in_time.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    segments = points.select("idx", F.sum("who").over(running).alias("visitors"), F.sum("rows").over(running).alias("rows"),
+                             F.lead("idx").over(in_time).alias("next_idx")).where("visitors > 0")
+    return segments.select(F.explode(F.sequence("idx", F.col("next_idx") - 1)).alias("e"), "visitors", "rows").select(
+        (F.col("e") * F.lit(slide_seconds * 1000)).alias("window_end_ms"), "visitors", "rows")

@@ -14,7 +14,7 @@ from eventide.functions.columns import floor_div, hour_start, page_view_filter_c
 from eventide.operators import activity, sketches
 from eventide.operators.quality import behavior_issues, distinct_rows
 from eventide.operators.ranking import leaderboard_report, top_n, top_n_global
-from eventide.operators.windows import sliding_counts
+from eventide.operators.windows import pane_of, sliding_counts, sliding_visitors
 from eventide.sources.tables import BEHAVIOR_LOG, SALE_LOG, read_table
 
 WINDOW_SIZE = "60 minutes"
@@ -142,21 +142,13 @@ def unique_visitors_per_window(spark: SparkSession, base_dir: str,
                                slide_seconds: int = 300, panes_per_window: int = 12) -> DataFrame:
     """Distinct users and page views per sliding hour window, exact.
 
-    Views are first combined per (user, 5-minute pane), then each pane is
-    spread over the windows that contain it, so the 12-fold fan-out applies
-    to one row per user and pane instead of one per page view.
+    Views are combined per (user, 5-minute pane); windows are counted from where
+    users enter and leave them.
     """
     views = page_views(behavior_log(spark, base_dir))
-    pane = floor_div(F.unix_micros(F.col("event_time")), slide_seconds * 1_000_000)
-    per_pane = views.groupBy("user_id", pane.alias("pane")).agg(F.count(F.lit(1)).alias("n"))
-    spread = (per_pane
-              .select("user_id", "n", "pane",
-                      F.explode(F.sequence(F.lit(1), F.lit(panes_per_window))).alias("k"))
-              .select("user_id", "n", ((F.col("pane") + F.col("k")) * F.lit(slide_seconds * 1000))
-                      .alias("window_end_ms")))
-    per_user = spread.groupBy("window_end_ms", "user_id").agg(F.sum("n").alias("n"))
-    return (per_user.groupBy("window_end_ms")
-            .agg(F.count(F.lit(1)).alias("visitors"), F.sum("n").cast("bigint").alias("page_views")))
+    per_pane = (views.groupBy("user_id", pane_of(F.col("event_time"), slide_seconds).alias("pane"))
+                .agg(F.count(F.lit(1)).alias("n")))
+    return sliding_visitors(per_pane, "user_id", slide_seconds, panes_per_window).withColumnRenamed("rows", "page_views")
 
 
 def unique_visitors_approx(spark: SparkSession, base_dir: str) -> DataFrame:

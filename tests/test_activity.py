@@ -6,6 +6,7 @@ import datetime as dt
 import random
 
 from eventide.operators.activity import user_sessions, view_to_buy_conversions
+from eventide.operators.windows import sliding_visitors
 from eventide.sources.tables import BEHAVIOR_LOG_SCHEMA
 
 BASE = dt.datetime(2020, 1, 1, tzinfo=dt.timezone.utc)
@@ -59,3 +60,16 @@ def test_conversions_match_brute_force_with_small_buckets(spark):
         converted = sum(1 for t in views if any(t <= b < t + dt.timedelta(seconds=300) for b in buys))
         expected.append((user, item, len(views), converted))
     assert got == sorted(expected)
+
+
+def test_visitors_count_once_in_overlapping_windows(spark):
+    rng = random.Random(8)
+    panes = {(rng.randint(1, 6), rng.choice([-90, 0, 500]) + rng.randint(0, 40)): rng.randint(1, 5) for _ in range(60)}
+    rows = spark.createDataFrame([(*key, n) for key, n in panes.items()], "user_id BIGINT, pane BIGINT, n BIGINT")
+    expected = {}
+    for (user, pane), n in panes.items():
+        for end in range(pane + 1, pane + 13):
+            users, views = expected.get(end * 300_000, (set(), 0))
+            expected[end * 300_000] = (users | {user}, views + n)
+    counted = sliding_visitors(rows, "user_id", 300, 12)
+    assert {r[0]: (r[1], r[2]) for r in counted.collect()} == {end: (len(u), n) for end, (u, n) in expected.items()}
