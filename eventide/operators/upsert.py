@@ -28,9 +28,11 @@ from eventide.session import path_exists
 
 
 def upsert_batch(spark: SparkSession, table_dir: str, contribution: DataFrame, batch_id: int,
-                 combine: Callable[[DataFrame], DataFrame]) -> bool:
+                 combine: Callable[[DataFrame], DataFrame], key: str) -> bool:
     """Merge one batch's ``contribution`` (with a ``bucket`` column) into the table.
 
+    The table's rows are brought to those of the batch by ``key``, one of the columns that
+    ``combine`` groups by; a contribution that lies together by ``key`` stays where it is.
     Returns False when the batch had already been applied.
     """
     commit = f"{table_dir}/_commits/batch={batch_id}"
@@ -41,9 +43,9 @@ def upsert_batch(spark: SparkSession, table_dir: str, contribution: DataFrame, b
     if not path_exists(spark, f"{staged}/_SUCCESS"):
         merged = contribution
         if path_exists(spark, data):
-            touched = contribution.select("bucket").distinct()
+            touched = F.broadcast(contribution.select("bucket").distinct())  # few, whatever the batch's size
             current = spark.read.schema(contribution.schema).parquet(data).join(touched, "bucket", "left_semi")
-            merged = current.unionByName(contribution)
+            merged = current.repartition(key).unionByName(contribution)
         combine(merged).write.mode("overwrite").parquet(staged)
     (spark.read.parquet(staged).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(data))

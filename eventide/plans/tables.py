@@ -35,13 +35,15 @@ def item_count_contribution(batch: DataFrame) -> DataFrame:
 
 
 def combine_item_counts(rows: DataFrame) -> DataFrame:
+    # With an item's windows side by side, far fewer bytes are moved and written.
     return (rows.groupBy("bucket", "item_id", "window_end_ms")
-            .agg(F.sum("view_count").cast("bigint").alias("view_count")))
+            .agg(F.sum("view_count").cast("bigint").alias("view_count"))
+            .sortWithinPartitions("bucket", "item_id", "window_end_ms"))
 
 
 def merge_behavior_batch(spark: SparkSession, table_dir: str, batch: DataFrame, batch_id: int) -> bool:
     """Add one batch of behavior rows to the item window counts table."""
-    return upsert_batch(spark, table_dir, item_count_contribution(batch), batch_id, combine_item_counts)
+    return upsert_batch(spark, table_dir, item_count_contribution(batch), batch_id, combine_item_counts, "item_id")
 
 
 def read_item_counts(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -66,7 +68,7 @@ def merge_order_batch(spark: SparkSession, table_dir: str, raw_batch: DataFrame,
     """Type one batch of raw order events and upsert it into the status table."""
     typed = good_order_events(type_order_events(raw_batch))
     return upsert_batch(spark, table_dir, order_status_contribution(typed), batch_id,
-                        combine_order_status)
+                        combine_order_status, "order_id")
 
 
 def read_order_status(spark: SparkSession, table_dir: str) -> DataFrame:

@@ -37,6 +37,19 @@ def test_item_counts_merge_is_exact_and_idempotent(spark, tmp_path, cuts):
     assert got == sorted(tuple(r) for r in item_counts(rows).collect())
 
 
+def test_merged_counts_lie_together_by_item(spark, tmp_path):
+    rows, table = behavior_rows(spark), str(tmp_path / "counts")
+    for i in range(2):
+        merge_behavior_batch(spark, table, rows.where(F.pmod("user_id", F.lit(2)) == i), i)
+    files = {}
+    for file, *key in spark.read.parquet(f"{table}/_staging/batch=1").select(
+            F.input_file_name(), "bucket", "item_id", "window_end_ms").collect():
+        files.setdefault(file, []).append(key)
+    assert all(keys == sorted(keys) for keys in files.values())
+    items = [{item for _, item, _ in keys} for keys in files.values()]
+    assert sum(map(len, items)) == len(set().union(*items))  # each in one file
+
+
 def test_order_status_keeps_latest_event(spark, tmp_path):
     raw = [(0, "o1", "create", "100"), (1, "o1", "pay", "103"), (2, "o1", "create", "90"),
            (3, "o2", "create", "200"), (4, "o2", "cancel", "200"), (5, "o2", "pay", None)]
