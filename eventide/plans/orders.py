@@ -216,4 +216,7 @@ WHERE t_us <= prior_us - 1000
 
 def order_payment_model(spark: SparkSession, base_dir: str, limit_seconds: int = LIMIT_SECONDS) -> DataFrame:
     """Held-out creates scored with the learned chance of being paid in time."""
-    return fit_and_score(create_features(typed_order_events(spark, base_dir), limit_seconds))
+    # The split, the fit and the scores all read the features: work them out once.
+    folder = f"{new_run_dir(spark, 'order_payment_model')}/features"
+    create_features(typed_order_events(spark, base_dir), limit_seconds).write.parquet(folder)
+    return fit_and_score(spark.read.parquet(folder))

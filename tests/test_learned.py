@@ -81,6 +81,11 @@ def test_payment_model_scores_later_creates(spark, small_dir):
     assert 0 < row["n"] < 0.5 * creates.count() and 0 <= row["low"] < row["high"] <= 1
 
 
+def test_payment_model_works_features_out_once(spark, small_dir):
+    read = orders.order_payment_model(spark, small_dir).inputFiles()
+    assert read and all("/features/" in file for file in read)  # not the raw events again
+
+
 def test_command_line_prints_every_row(spark, tmp_path, capsys):
     write_views(spark, tmp_path, [(1, i, 0) for i in range(30)])
     command.main(["hourly_item_views", str(tmp_path)])
