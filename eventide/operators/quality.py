@@ -16,9 +16,19 @@ from pyspark.sql import functions as F
 BEHAVIOR_VALUES = ["pv", "cart", "fav", "buy"]
 
 
+def evenly_dealt(df: DataFrame) -> DataFrame:
+    """The same rows in tasks of a moderate size.
+
+    A task that reads files may get ten million rows or more, and grouping rows that
+    hardly repeat keeps all of them in memory. Copies are dealt out like other rows, so a
+    large group of them still shrinks in every task.
+    """
+    return df.repartition(F.monotonically_increasing_id())
+
+
 def distinct_rows(df: DataFrame) -> DataFrame:
     """One row per set of rows equal in every column (null equals null)."""
-    return df.dropDuplicates()
+    return evenly_dealt(df).dropDuplicates()
 
 
 def first_by(df: DataFrame, keys: Sequence[str], order_col: str) -> DataFrame:
