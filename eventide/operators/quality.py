@@ -50,7 +50,7 @@ def behavior_issues(behavior: DataFrame) -> DataFrame:
     ``repeated_row`` counts rows beyond the first copy of equal rows.
     """
     cols = behavior.columns
-    copies = behavior.groupBy(*cols).agg(F.count(F.lit(1)).alias("n"))
+    copies = evenly_dealt(behavior).groupBy(*cols).agg(F.count(F.lit(1)).alias("n"))
     repeated = copies.agg(F.coalesce(F.sum(F.col("n") - 1), F.lit(0)).alias("v")).scalar()
     allowed = F.col("behavior").isin(*BEHAVIOR_VALUES)
     totals = behavior.agg(

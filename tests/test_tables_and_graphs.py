@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from eventide.operators.graph import connected_components
-from eventide.operators.quality import distinct_rows
+from eventide.operators.quality import behavior_issues, distinct_rows
 from eventide.operators.sketches import approx_distinct_per, heavy_hitters, quantiles
 from eventide.plans.behavior import item_counts
 from eventide.plans.tables import merge_behavior_batch, merge_order_batch, read_item_counts, read_order_status
@@ -51,7 +51,7 @@ def test_merged_counts_lie_together_by_item(spark, tmp_path):
     assert sum(map(len, items)) == len(set().union(*items))  # each in one file
 
 
-@pytest.mark.parametrize("grouped", [distinct_rows])
+@pytest.mark.parametrize("grouped", [distinct_rows, behavior_issues])
 def test_copies_are_grouped_in_tasks_of_moderate_size(spark, capsys, grouped):
     """Rows are dealt out after the scan, before any of them are kept in memory."""
     grouped(behavior_rows(spark)).explain()
