@@ -79,6 +79,9 @@ def counts_of_panes(per_pane: DataFrame, keys: list[str], slide_seconds: int, pa
     Windows are numbered by their end, in slides since the epoch; only those later
     than ``after`` and up to ``until`` are returned.
     """
+    # A pane becomes a row for each of its windows in the same task. Spark would merge tasks by
+    # their size before that, so their number is given.
+    per_pane = per_pane.repartition(int(per_pane.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
     change = F.explode(F.array(
         F.struct((F.col("pane") + 1).alias("idx"), F.col("n").alias("delta")),
         F.struct((F.col("pane") + 1 + panes_per_window).alias("idx"), (-F.col("n")).alias("delta"))))

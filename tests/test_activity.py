@@ -6,7 +6,7 @@ import datetime as dt
 import random
 
 from eventide.operators.activity import user_sessions, view_to_buy_conversions
-from eventide.operators.windows import sliding_visitors
+from eventide.operators.windows import sliding_counts, sliding_visitors
 from eventide.sources.tables import BEHAVIOR_LOG_SCHEMA
 
 BASE = dt.datetime(2020, 1, 1, tzinfo=dt.timezone.utc)
@@ -73,3 +73,8 @@ def test_visitors_count_once_in_overlapping_windows(spark):
             expected[end * 300_000] = (users | {user}, views + n)
     counted = sliding_visitors(rows, "user_id", 300, 12)
     assert {r[0]: (r[1], r[2]) for r in counted.collect()} == {end: (len(u), n) for end, (u, n) in expected.items()}
+
+
+def test_panes_are_spread_over_windows_in_tasks_that_stay_apart(spark, capsys):
+    sliding_counts(feed(spark)[1], ["item_id"]).explain()
+    assert "REPARTITION_BY_NUM" in capsys.readouterr().out  # tasks that are not merged by size
