@@ -238,3 +238,19 @@ def test_near_copies_are_found_between_texts_that_share_parts(spark):
     linked = {tuple(sorted((r["doc_id"], r["other_id"]))) for r in found}
     assert len(linked & set(pairs)) >= 0.95 * len(pairs)
     assert all(r["similarity"] >= 0.8 and r["stop_word"] - r["start_word"] >= 40 for r in found)
+
+
+def test_all_passages_that_are_alike_are_linked(spark):
+    """40 texts hold one passage, each with a word of its own in the middle; two more copy the first text's."""
+    rng = random.Random(5)
+
+    def made_up(n: int) -> list[str]:
+        return ["".join(rng.choice("abcdefghijklmnop") for _ in range(6)) for _ in range(n)]
+
+    passage = made_up(96)
+    changed = [" ".join([*passage[:48], *made_up(1), *passage[49:]]) for _ in range(40)]
+    rows = [(i, " ".join([*made_up(60), text, *made_up(60)])) for i, text in enumerate(changed + changed[:1] * 2)]
+    found = passages.near_duplicate_passages(spark.createDataFrame(rows, "doc_id BIGINT, text STRING")).collect()
+    linked = {(r["other_id"], r["doc_id"]) for r in found}
+    assert {(i, j) for j in range(40) for i in range(j)} <= linked
+    assert (0, 40) in linked and (40, 41) in linked
