@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 
 from eventide.operators.ingest import good_access, good_behavior, parse_access_lines, parse_behavior_lines
 from eventide.operators.ranking import leaderboard_report
-from eventide.operators.windows import expanded_counts, sliding_counts
+from eventide.operators.windows import counts_of_panes, expanded_counts, sliding_counts
 from eventide.plans.behavior import item_counts, page_views, rank_items
+from eventide.streaming.windows import best_per_window
 
 # 1511658000 is 2017-11-26 01:00:00 UTC. The lines cover a duplicate, a
 # substring match (app_pv), wrong case (PV), a tie and a window edge.
@@ -89,3 +90,14 @@ def test_page_view_filter_reaches_the_parquet_scan(spark, tmp_path, capsys):
     plan = capsys.readouterr().out
     assert "StringContains(behavior,pv)" in plan
     assert sorted(r["user_id"] for r in views.collect()) == [1, 2]
+
+
+def test_counts_for_a_ranking_leave_out_items_that_cannot_be_in_it(spark):
+    """Made-up panes: 200 items with one view each, and some with more, two of them alike."""
+    panes = [(i, 0, 1) for i in range(200)] + [(300, 0, 9), (301, 0, 7), (302, 0, 7), (303, 0, 7), (304, 1, 8), (305, 20, 1)]
+    per_pane = spark.createDataFrame(panes, "item_id BIGINT, pane BIGINT, n BIGINT")
+    every = counts_of_panes(per_pane, ["item_id"], 300, 12, "view_count")
+    few = counts_of_panes(per_pane, ["item_id"], 300, 12, "view_count", best=3)
+    ranked = [sorted(map(tuple, best_per_window(counts, "item_id").collect())) for counts in (every, few)]
+    assert ranked[0] == ranked[1] and len(ranked[0]) > 36
+    assert few.count() < every.count() / 10

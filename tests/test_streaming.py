@@ -18,6 +18,7 @@ from eventide.plans.behavior import item_counts, rank_items
 from eventide.sources.tables import BEHAVIOR_LOG_SCHEMA
 from eventide.streaming import jobs, orders, windows
 from eventide.streaming.carts import abandoned_carts
+from eventide.streaming.panes import closed_windows
 from eventide.streaming.sinks import read_routed, start_parquet, start_routed
 
 T = 1511658000  # 01:00:00 UTC; steps give seconds after it
@@ -253,6 +254,22 @@ def test_abandoned_carts_survive_a_restart(spark, tmp_path):
     assert sorted(map(tuple, rows)) == [(ITEMS["a"], 0, 3600), (ITEMS["c"], 10, 3610)]
 
 
+def test_a_micro_batch_is_read_once(spark, tmp_path):
+    reads = spark.sparkContext.accumulator(0)
+
+    def seen(item):
+        reads.add(1)
+        return item
+
+    at = [dt.datetime.fromtimestamp(T + s, dt.timezone.utc) for s in (0, 10, 9000)]
+    rows = spark.createDataFrame([(1, "pv", at[0]), (1, "pv", at[1]), (2, "buy", at[2])], "item_id BIGINT, behavior STRING, event_time TIMESTAMP")
+    rows = rows.withColumn("item_id", F.udf(seen, "BIGINT")("item_id"))
+    counts, highest = closed_windows(rows, 0, "item_id", F.col("behavior") == "pv", str(tmp_path), "60 minutes", "5 minutes", 1)
+    assert highest == (T + 9000) * 1000  # a row that does not count still moves the clock
+    assert {(r["item_id"], r["view_count"]) for r in counts.collect()} == {(1, 2)} and counts.count() == 12
+    assert reads.value == 3
+
+
 def test_console_sink_prints_every_row(spark, tmp_path, capsys):
     from eventide.streaming.sinks import start_console
 
