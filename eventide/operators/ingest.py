@@ -69,14 +69,15 @@ def parse_access_lines(lines: DataFrame, keep: list[str] | None = None) -> DataF
     ``d/M/yyyy:H:m:s``, read as UTC), 5 (method) and 6 (url, with its query
     string). The zone field is written by the server but not applied.
     """
-    fields = F.split(F.col("value"), " ", -1)
-    event_time = access_log_time(F.get(fields, 3))
-    ok = (F.size(fields) >= 7) & event_time.isNotNull()
-    return lines.select(
-        *(["line_no"] if keep is None else keep), "value",
-        F.get(fields, 0).alias("ip"), F.get(fields, 2).alias("user_id"),
-        event_time.alias("event_time"), F.get(fields, 5).alias("method"),
-        F.get(fields, 6).alias("url"), F.coalesce(ok, F.lit(False)).alias("ok"))
+    ids = ["line_no"] if keep is None else keep
+    # Steps of their own, so that a line is split once for all its columns; what follows the url stays whole.
+    split = lines.select(*ids, "value", F.split(F.col("value"), " ", 8).alias("fields"))
+    timed = split.select("*", access_log_time(F.get("fields", F.lit(3))).alias("event_time"))
+    ok = (F.size("fields") >= 7) & F.col("event_time").isNotNull()
+    return timed.select(
+        *ids, "value", F.get("fields", F.lit(0)).alias("ip"), F.get("fields", F.lit(2)).alias("user_id"),
+        "event_time", F.get("fields", F.lit(5)).alias("method"),
+        F.get("fields", F.lit(6)).alias("url"), F.coalesce(ok, F.lit(False)).alias("ok"))
 
 
 def good_access(parsed: DataFrame) -> DataFrame:

@@ -34,6 +34,17 @@ def test_line_breaks_after_a_time_are_not_trimmed(spark):
     assert [r["ok"] for r in parse_access_lines(lines).orderBy("line_no").collect()] == [True, False, False]
 
 
+def test_log_lines_are_split_once_and_their_times_checked(spark, capsys):
+    times = {"2/3/2026:1:5:3": 1772413503, "02/03/2026:01:05:03": 1772413503, "29/2/2024:0:0:0": 1709164800, "29/2/2023:0:0:0": None,
+             "1/13/2026:0:0:0": None, "1/1/2026:24:0:0": None, "1/1/2026:0:0:60": None, "2026-3-2": None, "": None}
+    lines = spark.createDataFrame([(i, f"1.1.1.1 - - {t} +0000 GET /a b c") for i, t in enumerate(times)], "line_no BIGINT, value STRING")
+    parsed = parse_access_lines(lines)
+    rows = parsed.select("url", "ok", F.unix_seconds("event_time").alias("s")).orderBy("line_no").collect()
+    assert [(r["url"], r["ok"], r["s"]) for r in rows] == [("/a", s is not None, s) for s in times.values()]
+    parsed.explain()
+    assert capsys.readouterr().out.count("split(value") == 1
+
+
 def test_floor_division_is_exact_for_large_values(spark):
     values = [9_223_372_036_854_775_807, 9_007_199_254_740_993_000_001 % 2**62, -1, -1_000_001]
     df = spark.createDataFrame([(v,) for v in values], "v BIGINT")
