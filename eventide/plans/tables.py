@@ -14,7 +14,7 @@ is cut into batches, and each batch is applied exactly once (see
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventide.functions.columns import floor_div
@@ -35,10 +35,14 @@ def item_count_contribution(batch: DataFrame) -> DataFrame:
 
 
 def combine_item_counts(rows: DataFrame) -> DataFrame:
-    # With an item's windows side by side, far fewer bytes are moved and written.
-    return (rows.groupBy("bucket", "item_id", "window_end_ms")
-            .agg(F.sum("view_count").cast("bigint").alias("view_count"))
-            .sortWithinPartitions("bucket", "item_id", "window_end_ms"))
+    # With an item's windows side by side, far fewer bytes are moved and written. Rows of one
+    # window are summed as they leave that sort: a hash table would hold them all once more.
+    in_order = Window.partitionBy("bucket", "item_id").orderBy("window_end_ms")
+    summed = rows.select("bucket", "item_id", "window_end_ms",
+                         F.sum("view_count").over(in_order.rangeBetween(0, 0)).alias("view_count"),
+                         F.lead("window_end_ms").over(in_order).alias("next_end_ms"))
+    last_of_window = F.col("next_end_ms").isNull() | (F.col("next_end_ms") != F.col("window_end_ms"))
+    return summed.where(last_of_window).drop("next_end_ms").sortWithinPartitions("bucket", "item_id", "window_end_ms")
 
 
 def merge_behavior_batch(spark: SparkSession, table_dir: str, batch: DataFrame, batch_id: int) -> bool:

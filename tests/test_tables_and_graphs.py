@@ -11,8 +11,15 @@ from pyspark.sql import functions as F
 from eventide.operators.graph import connected_components
 from eventide.operators.quality import behavior_issues, distinct_rows
 from eventide.operators.sketches import approx_distinct_per, heavy_hitters, quantiles
+from eventide.operators.upsert import files_open_together
 from eventide.plans.behavior import item_counts
-from eventide.plans.tables import merge_behavior_batch, merge_order_batch, read_item_counts, read_order_status
+from eventide.plans.tables import (
+    combine_item_counts,
+    merge_behavior_batch,
+    merge_order_batch,
+    read_item_counts,
+    read_order_status,
+)
 
 
 def behavior_rows(spark, n=400, seed=3):
@@ -51,6 +58,31 @@ def test_merged_counts_lie_together_by_item(spark, tmp_path):
     assert sum(map(len, items)) == len(set().union(*items))  # each in one file
 
 
+def test_counts_are_summed_in_one_sort(spark, capsys):
+    """Rows of a window add up, also without an item, and no task keeps them in a hash table."""
+    rows = spark.createDataFrame([(0, 1, 300_000, 2), (0, 1, 300_000, 3), (0, 1, 300_000, 4), (0, 1, 600_000, 1),
+                                  (1, 1, 86_400_000, 5), (0, None, 300_000, 6), (0, None, 300_000, 1)],
+                                 "bucket INT, item_id BIGINT, window_end_ms BIGINT, view_count BIGINT")
+    summed = combine_item_counts(rows)
+    summed.explain()
+    plan = capsys.readouterr().out
+    assert "Aggregate" not in plan
+    assert plan.count("Sort [") == 1
+    assert sorted(map(tuple, summed.collect()), key=str) == [
+        (0, 1, 300_000, 9), (0, 1, 600_000, 1), (0, None, 300_000, 7), (1, 1, 86_400_000, 5)]
+
+
+def test_partitions_written_side_by_side_are_whole(spark, tmp_path):
+    """Also those beyond the number that a task keeps open; the session's setting comes back."""
+    staged = spark.range(200).selectExpr("id", "CAST(id % 5 AS INT) AS bucket").coalesce(1)
+    before = spark.conf.get("spark.sql.maxConcurrentOutputFileWriters")
+    for most in (2, 64):
+        with files_open_together(spark, most):
+            staged.write.partitionBy("bucket").parquet(str(tmp_path / f"{most}"))
+        assert sorted(r["id"] for r in spark.read.parquet(str(tmp_path / f"{most}")).collect()) == [*range(200)]
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == before
+
+
 @pytest.mark.parametrize("grouped", [distinct_rows, behavior_issues])
 def test_copies_are_grouped_in_tasks_of_moderate_size(spark, capsys, grouped):
     """Rows are dealt out after the scan, before any of them are kept in memory."""
