Move behavior rows once to split them into sessions

Symptom: user_sessions shuffles many times what it reads.
Evidence: At sf0.1 (4.6 MB of input) it wrote 100 MB of shuffle and read 109 MB: every step was keyed differently, by user and second, user and day, or user and session, so all rows moved again for each.
Fix: Rows move once, by user, and sessions are cut and counted in that order. Users with more rows than an average task are still ordered per day, so a bot does not fill one task.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1734 -> 580 s, shuffle 10.64 -> 1.02 GB, spill 0.00 -> 0.00 GB, read 1.12 -> 0.63 GB, longest task 12 -> 29 s, peak JVM execution memory of a task 956 -> 1040 MB; at 6 GB of input CPU 7549 -> 2061 s, shuffle 64.86 -> 6.37 GB, spill 0.00 -> 0.00 GB, read 6.71 -> 3.76 GB, longest task 12 -> 25 s, peak JVM execution memory of a task 721 -> 1007 MB; with hot keys, at 1 GB of input CPU 1674 -> 546 s, shuffle 10.60 -> 1.01 GB, spill 0.00 -> 0.00 GB, read 1.11 -> 0.62 GB, longest task 11 -> 26 s, peak JVM execution memory of a task 956 -> 1074 MB.

@@ -1,34 +1,80 @@
 """Per-user activity: sessions and view-to-buy conversions.
 
-Both need each user's events in time order. Sorting one user's raw rows in a
-single task fails when a bot owns a large share of the feed, so:
+Both need each user's events in time order. For sessions, the rows of most users
+are moved once, to one task per user, and ordered there. Sorting one user's raw
+rows in a single task fails when a bot owns a large share of the feed, so users
+with more rows than an average task are treated apart, and conversions always are:
 
-* rows are first combined map-side into one row per (user, second) - or
+* their rows are first combined map-side into one row per (user, second) - or
   (user, item, second) - with their counts;
 * the ordered scans then run per user *and* time bucket (a day for
   sessions, an hour for conversions), with a small per-(user, bucket) table
   carrying the previous time, the running session start or the next buy
   across bucket edges.
 
-A sort therefore never holds more than one bucket of one user's seconds,
+A sort therefore never holds more than one bucket of a busy user's seconds,
 however active the user is and however long the feed.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventide.functions.columns import is_page_view, page_view_filter_condition
 from eventide.operators.ordered import before_in_sequence, first_later, prior_max
 
 
+def busy_users(rows: DataFrame) -> DataFrame:
+    """``user_id`` of users with more rows than the average task of a shuffle.
+
+    There are fewer of them than tasks, however large the feed is.
+    """
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    counts = rows.groupBy("user_id").agg(F.count(F.lit(1)).alias("n"))
+    total = counts.agg(F.sum("n").alias("total"))
+    return counts.join(F.broadcast(total), F.col("n") * tasks > F.col("total")).select("user_id")
+
+
 def user_sessions(behavior: DataFrame, gap_seconds: int = 1800,
                   bucket_seconds: int = 86_400) -> DataFrame:
     """Sessions per user, split where the gap from the previous event is >= gap.
 
     Returns user_id, session_start, session_end, events, page_views, items.
     """
+    timed = behavior.where("user_id IS NOT NULL AND event_time IS NOT NULL")
+    busy = F.broadcast(busy_users(timed))
+    return (sessions_in_one_scan(timed.join(busy, "user_id", "left_anti"), gap_seconds)
+            .unionByName(sessions_by_bucket(timed.join(busy, "user_id", "left_semi"), gap_seconds, bucket_seconds)))
+
+
+def sessions_in_one_scan(behavior: DataFrame, gap_seconds: int) -> DataFrame:
+    """Sessions of users whose rows fit one task: they are moved once, by user.
+
+    A session's counts are running counts at its last row, less those at the last row of the
+    session before it, so that nothing but the sorted rows is held in memory.
+    """
+    gap = F.lit(max(gap_seconds * 1_000_000, 1))  # rows of equal time stay together
+    rows = behavior.select("user_id", "item_id", F.unix_micros("event_time").alias("t"),
+                           is_page_view(F.col("behavior")).alias("view")).repartition("user_id")
+    rows = before_in_sequence(rows, ["user_id", "item_id"], "t", "t", {}, previous="item_before", bucket_seconds=None)
+    rows = prior_max(rows, ["user_id"], "t", "t", "before", chunk_size=None)
+    opens = F.when(F.col("before").isNull() | (F.col("t") - F.col("before") >= gap), F.col("t"))
+    rows = prior_max(rows.withColumn("opens", opens), ["user_id"], "t", "opens", "opened_before", chunk_size=None)
+    start = F.coalesce("opens", "opened_before")
+    new_item = F.col("item_id").isNotNull() & (F.col("item_before").isNull() | (F.col("item_before") < start))
+    in_order = Window.partitionBy("user_id").orderBy("t")
+    counts = {"events": F.lit(True), "page_views": F.col("view"), "items": new_item}
+    running = rows.select("user_id", "t", start.alias("start"), F.lead("t").over(in_order).alias("next"),
+                          *[F.count_if(flag).over(in_order).alias(name) for name, flag in counts.items()])
+    ends = running.where(F.col("next").isNull() | (F.col("next") - F.col("t") >= gap))
+    return ends.select("user_id", F.timestamp_micros("start").alias("session_start"),
+                       F.timestamp_micros("t").alias("session_end"),
+                       *[(F.col(name) - F.lag(name, 1, 0).over(in_order)).alias(name) for name in counts])
+
+
+def sessions_by_bucket(behavior: DataFrame, gap_seconds: int, bucket_seconds: int) -> DataFrame:
+    """Sessions of users with any number of rows, ordered per user and time bucket."""
     pv = is_page_view(F.col("behavior"))
     per_second = (behavior.groupBy("user_id", "event_time")
                   .agg(F.count(F.lit(1)).alias("events"), F.count_if(pv).alias("page_views")))

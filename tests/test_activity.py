@@ -5,7 +5,13 @@ from __future__ import annotations
 import datetime as dt
 import random
 
-from eventide.operators.activity import user_sessions, view_to_buy_conversions
+from eventide.operators.activity import (
+    busy_users,
+    sessions_by_bucket,
+    sessions_in_one_scan,
+    user_sessions,
+    view_to_buy_conversions,
+)
 from eventide.operators.windows import sliding_counts, sliding_visitors
 from eventide.sources.tables import BEHAVIOR_LOG_SCHEMA
 
@@ -62,6 +68,26 @@ def test_conversions_match_brute_force_with_small_buckets(spark):
     assert got == sorted(expected)
 
 
+def test_one_scan_and_buckets_find_the_same_sessions(spark):
+    """Also for rows that come twice or have no item; rows without a user or time are in no session."""
+    rows, _ = feed(spark)
+    rows += rows[:20] + [(u, None, 1, "pv", BASE + dt.timedelta(seconds=s)) for u, s in ((2, 5), (2, 5), (5, 7))]
+    df = spark.createDataFrame(rows, BEHAVIOR_LOG_SCHEMA)
+    found = sorted(map(tuple, sessions_in_one_scan(df, 45).collect()))
+    assert found == sorted(map(tuple, sessions_by_bucket(df, 45, 60).collect()))
+    odd = spark.createDataFrame([(2, 1, 1, "pv", None), (None, 1, 1, "pv", BASE)], BEHAVIOR_LOG_SCHEMA)
+    assert found == sorted(map(tuple, user_sessions(df.unionByName(odd), gap_seconds=45, bucket_seconds=60).collect()))
+
+
+def test_sessions_move_rows_once(spark, capsys):
+    sessions_in_one_scan(feed(spark)[1], 45).explain()
+    assert capsys.readouterr().out.count("Exchange ") == 1
+
+
+def test_only_users_with_more_than_a_task_of_rows_are_busy(spark):
+    assert [r["user_id"] for r in busy_users(feed(spark)[1]).collect()] == [1]
+
+
 def test_visitors_count_once_in_overlapping_windows(spark):
     rng = random.Random(8)
     panes = {(rng.randint(1, 6), rng.choice([-90, 0, 500]) + rng.randint(0, 40)): rng.randint(1, 5) for _ in range(60)}
