Move views and buys once to find which views led to a buy

Symptom: view_to_buy_conversions shuffles many times what it reads.
Evidence: At sf0.1 (4.6 MB of input) it wrote and read 44 MB of shuffle: rows moved by second, by hour, and again by user and item, along with a table of hours that was almost as large as the input.
Fix: Rows move once, by user and item, where the next buy is found and the views are counted. Users with more rows than an average task are still ordered per hour, so a bot does not fill one task.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 854 -> 479 s, shuffle 4.88 -> 0.98 GB, spill 0.00 -> 0.00 GB, read 0.79 -> 0.79 GB, longest task 12 -> 18 s, peak JVM execution memory of a task 805 -> 1040 MB; at 6 GB of input CPU 3620 -> 1761 s, shuffle 30.21 -> 6.36 GB, spill 0.00 -> 0.00 GB, read 4.76 -> 4.75 GB, longest task 15 -> 15 s, peak JVM execution memory of a task 671 -> 805 MB; with hot keys, at 1 GB of input CPU 765 -> 505 s, shuffle 4.80 -> 0.97 GB, spill 0.00 -> 0.00 GB, read 0.77 -> 0.78 GB, longest task 11 -> 19 s, peak JVM execution memory of a task 805 -> 973 MB.

@@ -1,9 +1,9 @@
 """Per-user activity: sessions and view-to-buy conversions.
 
-Both need each user's events in time order. For sessions, the rows of most users
-are moved once, to one task per user, and ordered there. Sorting one user's raw
-rows in a single task fails when a bot owns a large share of the feed, so users
-with more rows than an average task are treated apart, and conversions always are:
+Both need each user's events in time order. Most users have few: their rows are
+moved once, to one task per user (or user and item), and ordered there. Sorting
+one user's raw rows in a single task fails when a bot owns a large share of the
+feed, so users with more rows than an average task are treated apart:
 
 * their rows are first combined map-side into one row per (user, second) - or
   (user, item, second) - with their counts;
@@ -114,10 +114,31 @@ def view_to_buy_conversions(behavior: DataFrame, within_seconds: int = 3600,
     A page view at t converts when a ``buy`` of the same user and item lies in
     ``[t, t + limit)``. Buys at the same second as the view count.
     """
+    keep = page_view_filter_condition(F.col("behavior")) | (F.col("behavior") == F.lit("buy"))
+    rows = behavior.where(keep).select("user_id", "item_id", "event_time", "behavior")
+    busy = F.broadcast(busy_users(rows))
+    keyed = F.col("user_id").isNotNull() & F.col("item_id").isNotNull()
+    apart = rows.where(keyed).join(busy, "user_id", "left_semi").unionByName(rows.where(~keyed))
+    return (conversions_in_one_scan(rows.where(keyed).join(busy, "user_id", "left_anti"), within_seconds)
+            .unionByName(conversions_by_bucket(apart, within_seconds, bucket_seconds)))
+
+
+def conversions_in_one_scan(rows: DataFrame, within_seconds: int) -> DataFrame:
+    """Conversions of users whose rows fit one task: they are moved once, by user and item."""
+    bought = rows.select("user_id", "item_id", "event_time", (F.col("behavior") == F.lit("buy")).alias("buy"))
+    # At the same second, a buy comes after the views.
+    later = first_later(bought, ["user_id", "item_id"], "event_time", "buy", F.col("buy"), "next_buy", bucket_seconds=None)
+    waited = F.unix_micros("next_buy") - F.unix_micros("event_time")
+    return (later.where(~F.col("buy")).groupBy("user_id", "item_id")
+            .agg(F.count(F.lit(1)).alias("views"),
+                 F.count_if(waited < F.lit(within_seconds * 1_000_000)).alias("converted")))
+
+
+def conversions_by_bucket(rows: DataFrame, within_seconds: int, bucket_seconds: int) -> DataFrame:
+    """Conversions of users with any number of rows, ordered per user, item and time bucket."""
     pv = is_page_view(F.col("behavior"))
     buy = F.coalesce(F.col("behavior") == F.lit("buy"), F.lit(False))
-    keep = page_view_filter_condition(F.col("behavior")) | (F.col("behavior") == F.lit("buy"))
-    per_second = (behavior.where(keep)
+    per_second = (rows
                   .groupBy("user_id", "item_id", "event_time")
                   .agg(F.count_if(pv).alias("views"), F.max(buy).alias("has_buy")))
     later = first_later(per_second, ["user_id", "item_id"], "event_time", "event_time",

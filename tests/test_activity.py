@@ -7,6 +7,8 @@ import random
 
 from eventide.operators.activity import (
     busy_users,
+    conversions_by_bucket,
+    conversions_in_one_scan,
     sessions_by_bucket,
     sessions_in_one_scan,
     user_sessions,
@@ -88,6 +90,23 @@ def test_only_users_with_more_than_a_task_of_rows_are_busy(spark):
     assert [r["user_id"] for r in busy_users(feed(spark)[1]).collect()] == [1]
 
 
+def test_one_scan_and_buckets_find_the_same_conversions(spark):
+    """Also for rows that come twice or have no time; views without an item are counted together."""
+    rows, _ = feed(spark)
+    rows += rows[:20] + [(2, 1, 1, "pv", None), (2, 1, 1, "buy", None)]
+    df = spark.createDataFrame(rows, BEHAVIOR_LOG_SCHEMA).where("behavior LIKE '%pv%' OR behavior = 'buy'")
+    found = sorted(map(tuple, conversions_in_one_scan(df, 300).collect()))
+    assert found == sorted(map(tuple, conversions_by_bucket(df, 300, 60).collect()))
+    odd = spark.createDataFrame([(7, None, 1, "pv", BASE), (7, None, 1, "pv", BASE)], BEHAVIOR_LOG_SCHEMA)
+    both = view_to_buy_conversions(df.unionByName(odd), within_seconds=300, bucket_seconds=60)
+    assert sorted(map(tuple, both.collect())) == found + [(7, None, 2, 0)]
+
+
+def test_conversions_move_rows_once(spark, capsys):
+    conversions_in_one_scan(feed(spark)[1], 300).explain()
+    assert capsys.readouterr().out.count("Exchange ") == 1
+
+
 def test_visitors_count_once_in_overlapping_windows(spark):
     rng = random.Random(8)
     panes = {(rng.randint(1, 6), rng.choice([-90, 0, 500]) + rng.randint(0, 40)): rng.randint(1, 5) for _ in range(60)}
